@@ -123,3 +123,64 @@ def null_counts(df: DataFrame) -> DataFrame:
     aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]
     stacked = ", ".join(f"'{c}', `{c}`" for c in df.columns)
     return df.agg(*aggs).selectExpr(f"stack({len(df.columns)}, {stacked}) as (column_name, nulls)")
+
+
+def sql_round(expr: str, k: int) -> str:
+    """DuckDB text rounding ``expr`` half away from zero to ``k`` decimals, as DOUBLE.
+
+    The value passes through DECIMAL first so that binary noise of a double
+    (2.675 stored as 2.67499...) does not move a tie.
+    """
+    return f"CAST(ROUND(CAST({expr} AS DECIMAL(38,10)), {k}) AS DOUBLE)"
+
+
+def sql_rate(num: str, den: str) -> str:
+    return f"(100.0::DOUBLE * ({num}) / NULLIF({den}, 0))"
+
+
+_KEY_SQL = (
+    "lead_id, last_name, lead_source, lead_status, city, age, gender, policy_type, "
+    "premium_amount, follow_up_count, agent_name"
+)
+
+# DuckDB statement prefix defining ``kept`` (de-duplicated raw rows), ``fills``
+# (the medians) and ``clean_leads`` over a view ``crm_leads``; queries append
+# ", name AS (...) SELECT ...". Used to check the Spark plans independently.
+CLEAN_LEADS_CTE = f"""
+WITH kept AS (
+  SELECT row_no, {_KEY_SQL}, lead_date
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY {_KEY_SQL} ORDER BY row_no) AS occurrence FROM crm_leads) numbered
+  WHERE occurrence = 1),
+fills AS (SELECT MEDIAN(age) AS med_age, MEDIAN(premium_amount) AS med_premium FROM kept),
+clean_leads AS (
+  SELECT row_no, lead_id, last_name,
+    COALESCE(lead_source, 'Unknown') AS lead_source,
+    lead_status,
+    COALESCE(city, 'Unknown') AS city,
+    CAST(ROUND(COALESCE(age, med_age)) AS INTEGER) AS age,
+    CASE gender WHEN 'M' THEN 'Male' WHEN 'FEMALE' THEN 'Female' ELSE gender END AS gender,
+    policy_type,
+    CAST(COALESCE(premium_amount, med_premium) AS DECIMAL(12,4)) AS premium_amount,
+    CAST(COALESCE(follow_up_count, 0) AS INTEGER) AS follow_up_count,
+    agent_name,
+    CASE WHEN regexp_full_match(lead_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(lead_date AS DATE) END AS lead_date
+  FROM kept CROSS JOIN fills)
+"""
+
+DEDUPE_LEADS_SQL = CLEAN_LEADS_CTE + "SELECT * FROM kept"
+
+IMPUTE_LEADS_SQL = CLEAN_LEADS_CTE + """
+SELECT row_no,
+  COALESCE(age, med_age) AS age,
+  COALESCE(premium_amount, med_premium) AS premium_amount,
+  COALESCE(follow_up_count, 0) AS follow_up_count,
+  COALESCE(lead_source, 'Unknown') AS lead_source,
+  COALESCE(city, 'Unknown') AS city
+FROM kept CROSS JOIN fills
+"""
+
+CLEAN_LEADS_SQL = CLEAN_LEADS_CTE + """
+SELECT lead_id, last_name, lead_source, lead_status, city, age, gender, policy_type,
+       premium_amount, follow_up_count, agent_name, lead_date
+FROM clean_leads
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.measures import is_stage, is_won, lead_counts, pct
+from leadflow.operators.cleaning import CLEAN_LEADS_CTE, sql_rate
 from leadflow.schema import STAGE_COLUMNS, STAGES
 
 # Age bins closed on the right: (label, order, lower bound exclusive, upper bound inclusive).
@@ -109,3 +110,58 @@ def agent_wins(clean: DataFrame) -> DataFrame:
     staged = clean.where(F.col("agent_name").isNotNull() & is_stage())
     wins = staged.groupBy("agent_name").agg(F.count_if(is_won()).alias("won"))
     return wins.withColumn("won_rank", F.dense_rank().over(Window.orderBy(F.col("won").desc())))
+
+
+# DuckDB statements checking each view over a view ``crm_leads``.
+
+_WON = "COUNT(*) FILTER (WHERE lead_status = 'Closed Won')"
+
+
+def _conv_sql(key: str, where: str = "TRUE") -> str:
+    return CLEAN_LEADS_CTE + f"""
+SELECT {key}, COUNT(*) AS leads, {_WON} AS won, {sql_rate(_WON, 'COUNT(*)')} AS conversion_rate
+FROM clean_leads WHERE {where} GROUP BY 1
+"""
+
+
+CONVERSION_OVERALL_SQL = CLEAN_LEADS_CTE + f"""
+SELECT COUNT(*) AS leads, {_WON} AS won, {sql_rate(_WON, 'COUNT(*)')} AS conversion_rate FROM clean_leads
+"""
+CONVERSION_BY_SOURCE_SQL = _conv_sql("lead_source")
+CONVERSION_BY_FOLLOWUP_SQL = _conv_sql("follow_up_count")
+CONVERSION_BY_AGENT_SQL = _conv_sql("agent_name", "agent_name IS NOT NULL")
+CONVERSION_BY_MONTH_OF_YEAR_SQL = _conv_sql("CAST(month(lead_date) AS INTEGER) AS month", "lead_date IS NOT NULL")
+
+CONVERSION_BY_AGE_BIN_SQL = CLEAN_LEADS_CTE + f"""
+, binned AS (
+  SELECT CASE WHEN age > 18 AND age <= 30 THEN '18-30' WHEN age > 30 AND age <= 45 THEN '30-45'
+              WHEN age > 45 AND age <= 60 THEN '45-60' WHEN age > 60 AND age <= 80 THEN '60+' END AS age_bin,
+         lead_status FROM clean_leads),
+counted AS (SELECT age_bin, COUNT(*) AS leads, {_WON} AS won FROM binned WHERE age_bin IS NOT NULL GROUP BY 1)
+SELECT b.age_bin, b.bin_order, COALESCE(c.leads, 0) AS leads, COALESCE(c.won, 0) AS won,
+       {sql_rate('COALESCE(c.won, 0)', 'COALESCE(c.leads, 0)')} AS conversion_rate
+FROM (VALUES ('18-30', 1), ('30-45', 2), ('45-60', 3), ('60+', 4)) b(age_bin, bin_order)
+LEFT JOIN counted c USING (age_bin)
+"""
+
+FUNNEL_COUNTS_SQL = CLEAN_LEADS_CTE + """
+SELECT lead_status, COUNT(*) AS leads FROM clean_leads WHERE lead_status IS NOT NULL GROUP BY 1
+"""
+
+_PIVOT = ", ".join(
+    f"COUNT(*) FILTER (WHERE lead_status = '{s}') AS {c}"
+    for s, c in zip(STAGES, STAGE_COLUMNS)
+)
+_STAGE_LIST = ", ".join(f"'{s}'" for s in STAGES)
+FOLLOWUP_STATUS_PIVOT_SQL = CLEAN_LEADS_CTE + f"""
+SELECT follow_up_count, {_PIVOT} FROM clean_leads WHERE lead_status IN ({_STAGE_LIST}) GROUP BY 1
+"""
+AGENT_STATUS_PIVOT_SQL = CLEAN_LEADS_CTE + f"""
+SELECT agent_name, {_PIVOT} FROM clean_leads
+WHERE lead_status IN ({_STAGE_LIST}) AND agent_name IS NOT NULL GROUP BY 1
+"""
+AGENT_WINS_SQL = CLEAN_LEADS_CTE + f"""
+, w AS (SELECT agent_name, {_WON} AS won FROM clean_leads
+        WHERE lead_status IN ({_STAGE_LIST}) AND agent_name IS NOT NULL GROUP BY 1)
+SELECT agent_name, won, CAST(DENSE_RANK() OVER (ORDER BY won DESC) AS INTEGER) AS won_rank FROM w
+"""

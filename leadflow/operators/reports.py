@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.operators.cleaning import CLEAN_LEADS_CTE, sql_rate, sql_round
 from leadflow.functions.measures import (
     avg_if,
     count_if,
@@ -26,7 +27,9 @@ from leadflow.functions.measures import (
     sum_if,
 )
 
-ALL = Window.partitionBy()
+def everything() -> Window:
+    """A window over all rows of a (small, aggregated) frame."""
+    return Window.partitionBy()
 
 
 def holds(cond: F.Column) -> F.Column:
@@ -53,8 +56,8 @@ def stage_premium_risk(clean: DataFrame) -> DataFrame:
         F.sum("premium_amount").alias("_sum"),
         F.avg("premium_amount").alias("_avg"),
     )
-    share = safe_div(F.col("_sum") * F.lit(100), F.sum("_sum").over(ALL))
-    index = safe_div(F.col("_avg") * F.lit(100), F.avg("_avg").over(ALL))
+    share = safe_div(F.col("_sum") * F.lit(100), F.sum("_sum").over(everything()))
+    index = safe_div(F.col("_avg") * F.lit(100), F.avg("_avg").over(everything()))
     out = g.select(
         "lead_status",
         "total_leads",
@@ -146,7 +149,7 @@ def agent_scorecard(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         ).alias("revenue_per_touch"),
         r(safe_div(F.col("won").cast("decimal(20,0)"), F.col("lost")), 2).alias("win_loss_ratio"),
     ).withColumn("revenue_per_lead", r(safe_div(F.col("revenue"), F.col("leads")), 0))
-    part = Window.partitionBy(*by) if by else ALL
+    part = Window.partitionBy(*by) if by else everything()
     ranked = layer.select(
         "*",
         F.dense_rank().over(part.orderBy(F.col("revenue").desc())).alias("revenue_rank"),
@@ -205,8 +208,8 @@ def city_penetration(clean: DataFrame) -> DataFrame:
         "*",
         r(safe_div(F.col("realised") * F.lit(100), F.col("potential")), 1).alias("penetration"),
         (F.col("potential") - F.col("realised")).alias("gap"),
-        r(F.avg("conversion_rate").over(ALL), 1).alias("national_rate"),
-        r(F.avg("avg_premium").over(ALL), 0).alias("national_premium"),
+        r(F.avg("conversion_rate").over(everything()), 1).alias("national_rate"),
+        r(F.avg("avg_premium").over(everything()), 0).alias("national_premium"),
     )
     rate_hi = F.col("conversion_rate") >= F.col("national_rate")
     prem_hi = F.col("avg_premium") >= F.col("national_premium")
@@ -352,7 +355,7 @@ def loss_by_agent(clean: DataFrame) -> DataFrame:
         exact_avg("follow_up_count").alias("_avg_fu"),
     )
     rounded = r(F.col("_sum"), 0)
-    share_raw = safe_div(F.col("_sum") * F.lit(100), F.sum("_sum").over(ALL))
+    share_raw = safe_div(F.col("_sum") * F.lit(100), F.sum("_sum").over(everything()))
     out = g.select(
         "agent_name",
         "lost_leads",
@@ -363,7 +366,7 @@ def loss_by_agent(clean: DataFrame) -> DataFrame:
         share_raw.alias("_share_raw"),
     )
     out = out.withColumn(
-        "share_pct", r(safe_div(F.col("lost_premium") * F.lit(100), F.sum("lost_premium").over(ALL)), 1)
+        "share_pct", r(safe_div(F.col("lost_premium") * F.lit(100), F.sum("lost_premium").over(everything())), 1)
     )
     severity = (
         F.when(F.col("_share_raw") >= 20, "CRITICAL").when(F.col("_share_raw") >= 12, "SIGNIFICANT").otherwise("NORMAL")
@@ -408,3 +411,175 @@ def loss_by_agent_policy(clean: DataFrame) -> DataFrame:
         F.col("_sum").cast("double").alias("lost_premium"),
         safe_div(F.col("_sum") * F.lit(100), agent_total).cast("double").alias("share_of_agent_pct"),
     )
+
+
+# ------------------------------------------------ DuckDB statements (checks)
+# Each runs over a view ``crm_leads`` and states what its report returns.
+_W = "lead_status = 'Closed Won'"
+_L = "lead_status = 'Closed Lost'"
+_REV = f"SUM(CASE WHEN {_W} THEN premium_amount ELSE 0 END)"
+_NW = f"COUNT(*) FILTER (WHERE {_W})"
+_AVG_WON = f"AVG(CASE WHEN {_W} THEN premium_amount END)"
+
+STAGE_PREMIUM_RISK_SQL = CLEAN_LEADS_CTE + f"""
+, g AS (SELECT lead_status, COUNT(*) AS total_leads, SUM(premium_amount) AS s, AVG(premium_amount) AS a
+        FROM clean_leads GROUP BY 1),
+w AS (SELECT *, s * 100.0 / NULLIF(SUM(s) OVER (), 0) AS share, a * 100.0 / NULLIF(AVG(a) OVER (), 0) AS idx FROM g)
+SELECT lead_status, total_leads, {sql_round('s', 0)} AS total_premium, {sql_round('a', 0)} AS avg_premium,
+  {sql_round('share', 2)} AS share_pct, {sql_round('idx', 1)} AS deal_quality_index,
+  CASE WHEN share >= 20 THEN 'HIGH' WHEN share >= 10 THEN 'MEDIUM' ELSE 'LOW' END AS risk_flag
+FROM w
+"""
+
+SOURCE_QUALITY_SQL = CLEAN_LEADS_CTE + f"""
+, g AS (SELECT lead_source, COUNT(*) AS n, {_NW} AS nw, {_REV} AS rev, {_AVG_WON} AS aw,
+          AVG(follow_up_count) AS afu, SUM(follow_up_count) AS touches FROM clean_leads GROUP BY 1)
+SELECT lead_source, n AS total_leads, nw AS conversions, {sql_round(sql_rate('nw', 'n'), 1)} AS conversion_rate,
+  {sql_round('rev', 0)} AS realised_revenue, {sql_round('aw', 0)} AS avg_won_premium,
+  {sql_round('afu', 1)} AS avg_follow_ups, {sql_round('rev / NULLIF(n, 0)', 0)} AS revenue_per_lead,
+  {sql_round('rev / NULLIF(touches, 0)', 0)} AS revenue_per_touch,
+  CAST(DENSE_RANK() OVER (ORDER BY rev DESC) AS INTEGER) AS revenue_rank
+FROM g
+"""
+
+
+def scorecard_sql(by: str = "") -> str:
+    part = f"PARTITION BY {by}" if by else ""
+    keys = f"{by}, agent_name" if by else "agent_name"
+    return f"""
+, g AS (SELECT {keys}, COUNT(*) AS leads, {_NW} AS won, COUNT(*) FILTER (WHERE {_L}) AS lost,
+          {_REV} AS rev, {_AVG_WON} AS aw, AVG(follow_up_count) AS afu,
+          AVG(CASE WHEN {_W} THEN follow_up_count END) AS awfu, SUM(follow_up_count) AS touches
+        FROM src GROUP BY ALL),
+l2 AS (SELECT {keys}, leads, won, lost, {sql_round('rev', 0)} AS revenue, {sql_round('aw', 0)} AS avg_won_premium,
+          {sql_round('afu', 1)} AS avg_follow_ups, {sql_round('awfu', 1)} AS avg_won_follow_ups,
+          {sql_round(sql_rate('won', 'leads'), 1)} AS conversion_rate,
+          CASE WHEN agent_name IS NOT NULL THEN {sql_round('rev / NULLIF(touches, 0)', 0)} END AS revenue_per_touch,
+          {sql_round('won::DOUBLE / NULLIF(lost, 0)', 2)} AS win_loss_ratio
+        FROM g),
+l3 AS (SELECT *, {sql_round('revenue / NULLIF(leads, 0)', 0)} AS revenue_per_lead,
+          CAST(DENSE_RANK() OVER ({part} ORDER BY revenue DESC) AS INTEGER) AS revenue_rank,
+          CAST(DENSE_RANK() OVER ({part} ORDER BY conversion_rate DESC) AS INTEGER) AS conversion_rank,
+          CAST(DENSE_RANK() OVER ({part} ORDER BY avg_won_premium DESC NULLS LAST) AS INTEGER) AS quality_rank,
+          CAST(DENSE_RANK() OVER ({part} ORDER BY avg_won_follow_ups ASC NULLS FIRST) AS INTEGER) AS efficiency_rank,
+          {sql_round(f'AVG(conversion_rate) OVER ({part})', 1)} AS team_rate,
+          {sql_round(f'AVG(avg_won_premium) OVER ({part})', 0)} AS team_premium
+        FROM l2),
+card AS (SELECT {keys}, leads, won, lost, revenue, avg_won_premium, avg_follow_ups, avg_won_follow_ups,
+    conversion_rate, revenue_per_lead, revenue_per_touch, win_loss_ratio, revenue_rank, conversion_rank,
+    quality_rank, efficiency_rank, team_rate, team_premium,
+    {sql_round('conversion_rate - team_rate', 1)} AS gap,
+    CASE WHEN conversion_rate >= 35 AND avg_won_premium >= team_premium THEN 'ELITE'
+         WHEN conversion_rate >= 30 AND avg_won_premium < team_premium THEN 'VOLUME'
+         WHEN conversion_rate < 25 AND avg_won_premium >= team_premium THEN 'QUALITY'
+         WHEN conversion_rate < 20 AND win_loss_ratio < 1 THEN 'CRITICAL'
+         ELSE 'AVERAGE' END AS tag
+  FROM l3)
+"""
+
+
+AGENT_SCORECARD_SQL = CLEAN_LEADS_CTE + ", src AS (SELECT * FROM clean_leads)" + scorecard_sql() + "SELECT * FROM card"
+
+CITY_PENETRATION_SQL = CLEAN_LEADS_CTE + f"""
+, g AS (SELECT city, COUNT(*) AS leads, {_NW} AS won, {_REV} AS rev, {_AVG_WON} AS aw,
+          AVG(premium_amount) AS ap, SUM(premium_amount) AS pot, COUNT(DISTINCT agent_name) AS agents
+        FROM clean_leads GROUP BY 1),
+b AS (SELECT city, leads, won, {sql_round(sql_rate('won', 'leads'), 1)} AS conversion_rate,
+        {sql_round('ap', 0)} AS avg_premium, {sql_round('aw', 0)} AS avg_won_premium,
+        {sql_round('rev', 0)} AS realised, {sql_round('pot', 0)} AS potential, agents FROM g),
+c AS (SELECT *, {sql_round('realised * 100.0 / NULLIF(potential, 0)', 1)} AS penetration,
+        potential - realised AS gap,
+        {sql_round('AVG(conversion_rate) OVER ()', 1)} AS national_rate,
+        {sql_round('AVG(avg_premium) OVER ()', 0)} AS national_premium FROM b)
+SELECT *, CASE WHEN conversion_rate >= national_rate AND avg_premium >= national_premium THEN 'STAR'
+               WHEN conversion_rate >= national_rate AND avg_premium < national_premium THEN 'VOLUME'
+               WHEN conversion_rate < national_rate AND avg_premium >= national_premium THEN 'OPPORTUNITY'
+               ELSE 'CHALLENGED' END AS market
+FROM c
+"""
+
+_BAND_SQL = """CASE WHEN follow_up_count = 0 THEN '0' WHEN follow_up_count BETWEEN 1 AND 2 THEN '1-2'
+  WHEN follow_up_count BETWEEN 3 AND 4 THEN '3-4' WHEN follow_up_count BETWEEN 5 AND 6 THEN '5-6'
+  WHEN follow_up_count BETWEEN 7 AND 8 THEN '7-8' ELSE '9+' END"""
+
+FOLLOWUP_BANDS_BODY = f"""
+, g AS (SELECT {_BAND_SQL} AS band, MIN(follow_up_count) AS min_touches, MAX(follow_up_count) AS max_touches,
+          COUNT(*) AS leads, {_NW} AS won, {_AVG_WON} AS aw, {_REV} AS rev,
+          SUM(follow_up_count) AS touches, COUNT(*) FILTER (WHERE {_L}) AS lost
+        FROM clean_leads GROUP BY 1),
+bands AS (SELECT band, min_touches, max_touches, leads, won, {sql_round(sql_rate('won', 'leads'), 1)} AS conversion_rate,
+  {sql_round('aw', 0)} AS avg_won_premium, {sql_round('rev', 0)} AS revenue,
+  {sql_round('rev / NULLIF(touches, 0)', 0)} AS revenue_per_touch,
+  {sql_round(sql_rate('lost', 'leads'), 1)} AS loss_rate FROM g)
+"""
+FOLLOWUP_BANDS_SQL = CLEAN_LEADS_CTE + FOLLOWUP_BANDS_BODY + "SELECT * FROM bands"
+
+POLICY_SOURCE_MATRIX_BODY = f"""
+, g AS (SELECT policy_type, lead_source, COUNT(*) AS leads, {_NW} AS won, {_AVG_WON} AS aw, {_REV} AS rev
+        FROM clean_leads GROUP BY 1, 2 HAVING COUNT(*) >= 5),
+matrix AS (SELECT policy_type, lead_source, leads, won, {sql_round(sql_rate('won', 'leads'), 1)} AS conversion_rate,
+  {sql_round('aw', 0)} AS avg_won_premium, {sql_round('rev', 0)} AS revenue,
+  CAST(DENSE_RANK() OVER (PARTITION BY policy_type ORDER BY {sql_rate('won', 'leads')} DESC) AS INTEGER) AS source_rank,
+  CAST(DENSE_RANK() OVER (PARTITION BY lead_source ORDER BY rev DESC) AS INTEGER) AS policy_rank
+FROM g)
+"""
+POLICY_SOURCE_MATRIX_SQL = CLEAN_LEADS_CTE + POLICY_SOURCE_MATRIX_BODY + "SELECT * FROM matrix"
+
+MONTHLY_COHORTS_SQL = CLEAN_LEADS_CTE + f"""
+, g AS (SELECT strftime(lead_date, '%Y-%m') AS cohort, COUNT(*) AS leads, {_NW} AS won,
+          COUNT(*) FILTER (WHERE {_L}) AS lost,
+          COUNT(*) FILTER (WHERE lead_status IS NOT NULL AND lead_status NOT IN ('Closed Won', 'Closed Lost')) AS open,
+          {_REV} AS rev, {_AVG_WON} AS aw, SUM(premium_amount) AS prem
+        FROM clean_leads GROUP BY 1)
+SELECT cohort, leads, won, lost, open, {sql_round(sql_rate('won', 'leads'), 1)} AS conversion_rate,
+  {sql_round('rev', 0)} AS revenue, {sql_round('aw', 0)} AS avg_won_premium,
+  {sql_round('rev * 100.0 / NULLIF(prem, 0)', 1)} AS penetration,
+  CAST(SUM(rev) OVER (ORDER BY cohort ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_revenue,
+  {sql_round(f"{sql_rate('won', 'leads')} - LAG({sql_rate('won', 'leads')}) OVER (ORDER BY cohort ASC NULLS FIRST)", 1)} AS change
+FROM g
+"""
+
+POLICY_AGE_SEGMENTS_BODY = f"""
+, s AS (SELECT *, CASE WHEN age < 25 THEN 'Under 25' WHEN age BETWEEN 25 AND 34 THEN '25-34'
+          WHEN age BETWEEN 35 AND 44 THEN '35-44' WHEN age BETWEEN 45 AND 54 THEN '45-54'
+          WHEN age >= 55 THEN '55+' ELSE 'not captured' END AS segment
+        FROM clean_leads WHERE age IS NOT NULL),
+g AS (SELECT segment, policy_type, COUNT(*) AS leads, {_NW} AS won, {_AVG_WON} AS aw,
+        MAX(CASE WHEN {_W} THEN premium_amount END) AS mw, {_REV} AS rev
+      FROM s GROUP BY 1, 2 HAVING COUNT(*) >= 5),
+segments AS (SELECT segment, policy_type, leads, won, {sql_round(sql_rate('won', 'leads'), 1)} AS conversion_rate,
+  {sql_round('aw', 0)} AS avg_won_premium, {sql_round('mw', 0)} AS max_won_premium, {sql_round('rev', 0)} AS revenue,
+  CAST(DENSE_RANK() OVER (PARTITION BY segment ORDER BY rev DESC) AS INTEGER) AS revenue_rank
+FROM g)
+"""
+POLICY_AGE_SEGMENTS_SQL = CLEAN_LEADS_CTE + POLICY_AGE_SEGMENTS_BODY + "SELECT * FROM segments"
+
+LOSS_BY_AGENT_SQL = CLEAN_LEADS_CTE + f"""
+, g AS (SELECT agent_name, COUNT(*) AS lost_leads, SUM(premium_amount) AS s, AVG(premium_amount) AS a,
+          AVG(follow_up_count) AS afu FROM clean_leads WHERE {_L} GROUP BY 1),
+w AS (SELECT *, {sql_round('s', 0)} AS lost_premium, s * 100.0 / NULLIF(SUM(s) OVER (), 0) AS share_raw FROM g)
+SELECT agent_name, lost_leads, lost_premium, {sql_round('a', 0)} AS avg_lost_premium,
+  {sql_round('afu', 1)} AS avg_follow_ups,
+  CAST(DENSE_RANK() OVER (ORDER BY s DESC) AS INTEGER) AS loss_rank,
+  {sql_round('lost_premium * 100.0 / NULLIF(SUM(lost_premium) OVER (), 0)', 1)} AS share_pct,
+  CASE WHEN share_raw >= 20 THEN 'CRITICAL' WHEN share_raw >= 12 THEN 'SIGNIFICANT' ELSE 'NORMAL' END AS severity
+FROM w
+"""
+
+LOSS_BY_SOURCE_SQL = CLEAN_LEADS_CTE + f"""
+SELECT lead_source, COUNT(*) AS lost_leads, {sql_round('SUM(premium_amount)', 0)} AS lost_premium,
+  CAST(SUM(follow_up_count) AS BIGINT) AS touches FROM clean_leads WHERE {_L} GROUP BY 1
+"""
+
+LOSS_BY_POLICY_SQL = CLEAN_LEADS_CTE + f"""
+SELECT policy_type, COUNT(*) AS lost_leads, {sql_round('SUM(premium_amount)', 0)} AS lost_premium,
+  {sql_round('AVG(premium_amount)', 0)} AS avg_lost_premium FROM clean_leads WHERE {_L} GROUP BY 1
+"""
+
+LOSS_BY_AGENT_POLICY_SQL = CLEAN_LEADS_CTE + f"""
+, g AS (SELECT agent_name, policy_type, COUNT(*) AS lost_leads, SUM(premium_amount) AS s
+        FROM clean_leads WHERE {_L} GROUP BY 1, 2)
+SELECT agent_name, policy_type, lost_leads, CAST(s AS DOUBLE) AS lost_premium,
+  CAST(s AS DOUBLE) * 100.0 / NULLIF(CAST(SUM(s) OVER (PARTITION BY agent_name) AS DOUBLE), 0) AS share_of_agent_pct
+FROM g
+"""

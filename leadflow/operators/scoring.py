@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.measures import is_lost, is_open, is_won, pct, r
 from leadflow.functions.quantiles import linear_quantiles
+from leadflow.operators.cleaning import CLEAN_LEADS_CTE, sql_rate, sql_round
 from leadflow.operators.ordering import with_positions
-from leadflow.operators.reports import agent_scorecard, followup_band, holds
+from leadflow.operators.reports import (
+    FOLLOWUP_BANDS_BODY,
+    POLICY_AGE_SEGMENTS_BODY,
+    POLICY_SOURCE_MATRIX_BODY,
+    scorecard_sql,
+    agent_scorecard,
+    followup_band,
+    holds,
+)
 from leadflow.schema import NEGOTIATION
 
 # Fixed corridors of the winner profile: follow-ups 3-6 and age 35-44.
@@ -107,19 +116,21 @@ def tier_of(score: str = "score") -> F.Column:
     return out
 
 
-PRIORITY_ORDER = (
-    F.col("score").desc(),
-    F.col("premium_amount").desc(),
-    F.col("lead_id").asc(),
-    F.col("last_name").asc_nulls_first(),
-    F.col("agent_name").asc_nulls_first(),
-)
+def priority_order() -> list[F.Column]:
+    """Work-list order: score, premium (both highest first), then lead id, name and agent."""
+    return [
+        F.col("score").desc(),
+        F.col("premium_amount").desc(),
+        F.col("lead_id").asc(),
+        F.col("last_name").asc_nulls_first(),
+        F.col("agent_name").asc_nulls_first(),
+    ]
 
 
 def lead_priority(scores: DataFrame) -> DataFrame:
     """Scored open leads with a tier and their 1-based place in the work list."""
     tiered = scores.withColumn("tier", tier_of())
-    return with_positions(tiered, list(PRIORITY_ORDER))
+    return with_positions(tiered, priority_order())
 
 
 def top_open_leads_per_agent(priority: DataFrame, k: int = 20) -> DataFrame:
@@ -271,3 +282,121 @@ def premium_outliers(clean: DataFrame, k: float = 1.5) -> DataFrame:
     return clean.select(
         "lead_id", "policy_type", prem.alias("premium_amount"), side.alias("side"), lo.alias("low"), hi.alias("high")
     ).where(F.col("side").isNotNull())
+
+
+# ------------------------------------------------ DuckDB statements (checks)
+# Each runs over a view ``crm_leads`` and states what its query returns.
+def _profile_sql(source: str) -> str:
+    return f"""
+, won AS (SELECT * FROM {source} WHERE lead_status = 'Closed Won'),
+profile AS (SELECT
+  (SELECT lead_source FROM won GROUP BY 1 ORDER BY (lead_source IS NULL), COUNT(*) DESC, lead_source LIMIT 1) AS top_source,
+  (SELECT policy_type FROM won GROUP BY 1 ORDER BY (policy_type IS NULL), COUNT(*) DESC, policy_type LIMIT 1) AS top_policy,
+  3 AS fu_min, 6 AS fu_max, 35 AS age_min, 44 AS age_max,
+  {sql_round('(SELECT AVG(premium_amount) FROM won)', 0)} AS avg_won_premium)
+"""
+
+
+_TESTS_SQL = (
+    "COALESCE(l.lead_source = p.top_source, false)",
+    "COALESCE(l.policy_type = p.top_policy, false)",
+    "COALESCE(l.follow_up_count BETWEEN p.fu_min AND p.fu_max, false)",
+    "COALESCE(l.age BETWEEN p.age_min AND p.age_max, false)",
+    "COALESCE(l.premium_amount >= p.avg_won_premium, false)",
+)
+_SCORE_SQL = " + ".join(f"CAST({t} AS INTEGER)" for t in _TESTS_SQL)
+_CRITERIA_SQL = "concat(" + ", ".join(f"CASE WHEN {t} THEN 'Y' ELSE 'N' END" for t in _TESTS_SQL) + ")"
+_LEAD_COLS_SQL = (
+    "l.lead_id, l.last_name, l.agent_name, l.city, l.lead_source, l.policy_type, l.age, "
+    "CAST(l.premium_amount AS DOUBLE) AS premium_amount, l.follow_up_count, l.lead_status"
+)
+_OPEN_SQL = "l.lead_status IS NOT NULL AND l.lead_status NOT IN ('Closed Won', 'Closed Lost')"
+_TIER_SQL = "CASE score WHEN 5 THEN 1 WHEN 4 THEN 2 WHEN 3 THEN 3 WHEN 2 THEN 4 ELSE 5 END"
+
+WINNER_PROFILE_SQL = CLEAN_LEADS_CTE + _profile_sql("clean_leads") + "SELECT * FROM profile"
+
+_SCORES_BODY = _profile_sql("clean_leads") + f"""
+, scores AS (SELECT {_LEAD_COLS_SQL}, {_SCORE_SQL} AS score, {_CRITERIA_SQL} AS criteria
+  FROM clean_leads l CROSS JOIN profile p WHERE {_OPEN_SQL}),
+priority AS (SELECT *, {_TIER_SQL} AS tier,
+  ROW_NUMBER() OVER (ORDER BY score DESC, premium_amount DESC NULLS LAST, lead_id ASC NULLS FIRST,
+                     last_name ASC NULLS FIRST, agent_name ASC NULLS FIRST) AS position
+  FROM scores)
+"""
+ACTIVE_LEAD_SCORES_SQL = CLEAN_LEADS_CTE + _SCORES_BODY + "SELECT * FROM scores"
+LEAD_PRIORITY_SQL = CLEAN_LEADS_CTE + _SCORES_BODY + "SELECT * FROM priority"
+TOP_OPEN_LEADS_PER_AGENT_SQL = CLEAN_LEADS_CTE + _SCORES_BODY + """
+SELECT agent_name, CAST(rank_in_agent AS INTEGER) AS rank_in_agent, lead_id, tier, score, premium_amount FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY agent_name ORDER BY position) AS rank_in_agent
+  FROM priority WHERE agent_name IS NOT NULL) t
+WHERE rank_in_agent <= 20
+"""
+
+OVERDUE_OPEN_LEADS_SQL = CLEAN_LEADS_CTE + f"""
+SELECT lead_id, agent_name, lead_status, follow_up_count, CAST(premium_amount AS DOUBLE) AS premium_amount
+FROM clean_leads l WHERE {_OPEN_SQL} AND follow_up_count > 8
+"""
+
+HEAVY_FOLLOWUP_SHARE_SQL = CLEAN_LEADS_CTE + f"""
+, g AS (SELECT COUNT(*) AS leads,
+          COUNT(*) FILTER (WHERE NOT COALESCE(follow_up_count BETWEEN 0 AND 8, false)) AS heavy FROM clean_leads)
+SELECT leads, heavy, {sql_rate('heavy', 'leads')} AS share_pct, {sql_rate('heavy', 'leads')} >= 15 AS warn FROM g
+"""
+
+GOLDEN_CORRIDORS_SQL = CLEAN_LEADS_CTE + POLICY_SOURCE_MATRIX_BODY + """
+SELECT policy_type, lead_source, leads, conversion_rate, revenue FROM matrix WHERE source_rank = 1 AND policy_rank = 1
+"""
+CORRIDORS_TO_COPY_SQL = CLEAN_LEADS_CTE + POLICY_SOURCE_MATRIX_BODY + """
+SELECT policy_type, lead_source, leads, conversion_rate, revenue FROM matrix WHERE policy_rank = 1 AND conversion_rate > 35
+"""
+UPSELL_GAPS_SQL = CLEAN_LEADS_CTE + POLICY_AGE_SEGMENTS_BODY + """
+, best AS (SELECT segment,
+    (SELECT policy_type FROM segments s2 WHERE s2.segment = s1.segment
+       ORDER BY revenue DESC, policy_type IS NULL, policy_type LIMIT 1) AS revenue_policy,
+    (SELECT policy_type FROM segments s2 WHERE s2.segment = s1.segment
+       ORDER BY won DESC, policy_type IS NULL, policy_type LIMIT 1) AS most_sold_policy
+  FROM (SELECT DISTINCT segment FROM segments) s1)
+SELECT * FROM best WHERE revenue_policy IS DISTINCT FROM most_sold_policy
+"""
+
+RECONTACT_LIST_SQL = CLEAN_LEADS_CTE + """
+SELECT lead_id, last_name, agent_name, city, age, CAST(premium_amount AS DOUBLE) AS premium_amount
+FROM clean_leads WHERE lead_status = 'Closed Won' AND policy_type = 'Individual Health' AND age BETWEEN 35 AND 44
+"""
+
+SCORE_BACKTEST_SQL = CLEAN_LEADS_CTE + """
+, early AS (SELECT * FROM clean_leads WHERE lead_date < DATE '2025-01-01')""" + _profile_sql("early") + f"""
+, scored AS (SELECT l.lead_status, {_SCORE_SQL} AS score
+  FROM clean_leads l CROSS JOIN profile p
+  WHERE l.lead_date >= DATE '2025-01-01' AND l.lead_status IN ('Closed Won', 'Closed Lost'))
+SELECT {_TIER_SQL} AS tier, COUNT(*) AS leads, COUNT(*) FILTER (WHERE lead_status = 'Closed Won') AS won,
+  {sql_rate("COUNT(*) FILTER (WHERE lead_status = 'Closed Won')", 'COUNT(*)')} AS conversion_rate
+FROM scored GROUP BY 1
+"""
+
+NEGOTIATION_PREMIUM_ALERTS_SQL = CLEAN_LEADS_CTE + """
+SELECT strftime(lead_date, '%Y-%m') AS month, COUNT(*) AS leads, CAST(SUM(premium_amount) AS DOUBLE) AS premium
+FROM clean_leads WHERE lead_status = 'Negotiation' AND lead_date IS NOT NULL
+GROUP BY 1 HAVING SUM(premium_amount) > 2000000
+"""
+
+FOLLOWUP_STOP_BANDS_SQL = CLEAN_LEADS_CTE + FOLLOWUP_BANDS_BODY + """
+SELECT band, revenue_per_touch, conversion_rate FROM bands WHERE revenue_per_touch < 10000
+"""
+
+PREMIUM_OUTLIERS_SQL = CLEAN_LEADS_CTE + """
+, q AS (SELECT quantile_cont(CAST(premium_amount AS DOUBLE), 0.25) AS q1,
+               quantile_cont(CAST(premium_amount AS DOUBLE), 0.75) AS q3 FROM clean_leads),
+f AS (SELECT q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM q)
+SELECT lead_id, policy_type, CAST(premium_amount AS DOUBLE) AS premium_amount,
+  CASE WHEN premium_amount < low THEN 'LOW' ELSE 'HIGH' END AS side, low, high
+FROM clean_leads CROSS JOIN f WHERE premium_amount < low OR premium_amount > high
+"""
+
+AGENT_TAGS_MONTHLY_SQL = CLEAN_LEADS_CTE + """
+, src AS (SELECT *, strftime(lead_date, '%Y-%m') AS month FROM clean_leads WHERE lead_date IS NOT NULL)""" + scorecard_sql("month") + """
+SELECT month, agent_name, conversion_rate, avg_won_premium, tag,
+  LAG(tag) OVER (PARTITION BY agent_name ORDER BY month) AS previous_tag,
+  COALESCE(tag <> LAG(tag) OVER (PARTITION BY agent_name ORDER BY month), false) AS changed
+FROM card
+"""

@@ -30,11 +30,13 @@ def with_repeat_flag(raw: DataFrame) -> DataFrame:
     The first row numbers are joined back null-safely on the key; a skewed
     key is split by adaptive execution's skew-join handling.
     """
-    firsts = first_row_numbers(raw)
-    cond = [raw[c].eqNullSafe(firsts[c]) for c in DEDUPE_KEY]
+    firsts = first_row_numbers(raw).select(
+        *[F.col(c).alias(f"_k_{c}") for c in DEDUPE_KEY], "first_row_no"
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in DEDUPE_KEY]
     joined = raw.join(firsts, cond, "left")
     return joined.select(
-        *[raw[c] for c in raw.columns],
+        *[F.col(c) for c in raw.columns],
         (F.col("row_no") > F.col("first_row_no")).alias("repeat"),
     )
 
@@ -121,3 +123,86 @@ def category_variants(raw: DataFrame, columns: tuple[str, ...] = CATEGORY_COLUMN
     return normal.join(variants, ["column_name", "normal"]).select(
         "column_name", "value", "rows", "normal", "variants"
     )
+
+
+_KEY = (
+    "lead_id, last_name, lead_source, lead_status, city, age, gender, policy_type, "
+    "premium_amount, follow_up_count, agent_name"
+)
+_BAD_DATE = (
+    "(lead_date IS NOT NULL AND NOT COALESCE(regexp_full_match(lead_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND TRY_CAST(lead_date AS DATE) IS NOT NULL, false))"
+)
+
+# DuckDB check of the issue list over a view ``crm_leads``.
+VALIDATE_LEAD_EXPORT_SQL = f"""
+WITH numbered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY {_KEY} ORDER BY row_no) AS occurrence FROM crm_leads)
+SELECT row_no, lead_id, list_filter([
+    CASE WHEN age IS NULL THEN 'missing_age' END,
+    CASE WHEN premium_amount IS NULL THEN 'missing_premium' END,
+    CASE WHEN follow_up_count IS NULL THEN 'missing_follow_ups' END,
+    CASE WHEN lead_source IS NULL THEN 'missing_source' END,
+    CASE WHEN city IS NULL THEN 'missing_city' END,
+    CASE WHEN agent_name IS NULL THEN 'missing_agent' END,
+    CASE WHEN lead_date IS NULL THEN 'missing_date' END,
+    CASE WHEN {_BAD_DATE} THEN 'bad_date' END,
+    CASE WHEN lead_status IS NULL OR lead_status NOT IN ('Lead', 'Contacted', 'Quote Sent', 'Negotiation', 'Closed Won', 'Closed Lost') THEN 'bad_status' END,
+    CASE WHEN gender IS NULL OR gender NOT IN ('Male', 'Female', 'M', 'FEMALE') THEN 'bad_gender' END,
+    CASE WHEN occurrence > 1 THEN 'repeat' END], lambda x: x IS NOT NULL) AS issues
+FROM numbered
+"""
+
+EXPORT_BATCH_SUMMARY_SQL = f"""
+WITH numbered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY {_KEY} ORDER BY row_no) AS occurrence FROM crm_leads)
+SELECT exported_at, COUNT(*) AS rows,
+  COUNT(*) FILTER (WHERE occurrence > 1) AS repeats,
+  COUNT(*) FILTER (WHERE {_BAD_DATE}) AS bad_dates,
+  COUNT(*) FILTER (WHERE created_time < exported_at - INTERVAL 14 DAY) AS late,
+  MIN(row_no) AS first_row_no, MAX(row_no) AS last_row_no
+FROM numbered GROUP BY exported_at
+"""
+
+_PROFILED = (
+    ("row_no", "bigint"), ("lead_id", "string"), ("first_name", "string"), ("last_name", "string"),
+    ("email", "string"), ("phone", "string"), ("lead_source", "string"), ("lead_status", "string"),
+    ("city", "string"), ("state", "string"), ("age", "double"), ("gender", "string"),
+    ("policy_type", "string"), ("premium_amount", "double"), ("follow_up_count", "double"),
+    ("agent_name", "string"), ("lead_date", "string"), ("created_time", "timestamp"),
+    ("modified_time", "timestamp"), ("exported_at", "timestamp"), ("description", "string"),
+    ("tags", "array<string>"),
+)
+
+PROFILE_COLUMNS_SQL = (
+    "SELECT column_name, data_type, rows, rows - nulls AS non_null, nulls FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{t}' AS data_type, COUNT(*) AS rows, "
+        f"COUNT(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls FROM crm_leads"
+        for c, t in _PROFILED
+    )
+    + ") profiled"
+)
+
+STANDARDISE_GENDER_SQL = """
+SELECT gender, CASE gender WHEN 'M' THEN 'Male' WHEN 'FEMALE' THEN 'Female' ELSE gender END AS cleaned,
+       COUNT(*) AS rows
+FROM crm_leads GROUP BY gender
+"""
+
+CATEGORY_VARIANTS_SQL = """
+WITH vals AS (
+  SELECT 'lead_source' AS column_name, lead_source AS value FROM crm_leads
+  UNION ALL SELECT 'lead_status', lead_status FROM crm_leads
+  UNION ALL SELECT 'city', city FROM crm_leads
+  UNION ALL SELECT 'gender', gender FROM crm_leads
+  UNION ALL SELECT 'policy_type', policy_type FROM crm_leads
+  UNION ALL SELECT 'agent_name', agent_name FROM crm_leads),
+counted AS (
+  SELECT column_name, value, COUNT(*) AS rows,
+    lower(regexp_replace(regexp_replace(value, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS normal
+  FROM vals WHERE value IS NOT NULL GROUP BY column_name, value)
+SELECT column_name, value, rows, normal,
+  COUNT(*) OVER (PARTITION BY column_name, normal) AS variants
+FROM counted
+"""

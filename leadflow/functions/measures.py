@@ -91,3 +91,8 @@ def lead_counts(prefix: str = "") -> list[Column]:
         won.alias(f"{prefix}won"),
         pct(won, leads).alias(f"{prefix}conversion_rate"),
     ]
+
+
+def holds_value(c: Column, value) -> Column:
+    """True when ``c`` equals ``value``; false when it differs or is null."""
+    return F.coalesce(c == F.lit(value), F.lit(False))

@@ -117,16 +117,25 @@ def tier_of(score: str = "score") -> F.Column:
 
 
 def priority_order() -> list[F.Column]:
-    """Work-list order: score, premium (both highest first), then lead id, name and agent."""
+    """Work-list order: score, premium (both highest first), then lead id, name and agent.
+
+    The remaining columns break the last ties, so the list is the same on
+    every run; only rows equal in every column can trade places.
+    """
     return [
         F.col("score").desc(),
         F.col("premium_amount").desc(),
         F.col("lead_id").asc(),
         F.col("last_name").asc_nulls_first(),
         F.col("agent_name").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in TIE_BREAK],
     ]
 
 
+# Columns that order open leads equal in score, premium, id, name and agent.
+TIE_BREAK = ("lead_status", "follow_up_count", "city", "lead_source", "policy_type", "age")
+
+
 def lead_priority(scores: DataFrame) -> DataFrame:
     """Scored open leads with a tier and their 1-based place in the work list."""
     tiered = scores.withColumn("tier", tier_of())
@@ -320,7 +329,9 @@ _SCORES_BODY = _profile_sql("clean_leads") + f"""
   FROM clean_leads l CROSS JOIN profile p WHERE {_OPEN_SQL}),
 priority AS (SELECT *, {_TIER_SQL} AS tier,
   ROW_NUMBER() OVER (ORDER BY score DESC, premium_amount DESC NULLS LAST, lead_id ASC NULLS FIRST,
-                     last_name ASC NULLS FIRST, agent_name ASC NULLS FIRST) AS position
+                     last_name ASC NULLS FIRST, agent_name ASC NULLS FIRST, lead_status ASC NULLS FIRST,
+                     follow_up_count ASC NULLS FIRST, city ASC NULLS FIRST, lead_source ASC NULLS FIRST,
+                     policy_type ASC NULLS FIRST, age ASC NULLS FIRST) AS position
   FROM scores)
 """
 ACTIVE_LEAD_SCORES_SQL = CLEAN_LEADS_CTE + _SCORES_BODY + "SELECT * FROM scores"

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.operators import explore, reports, scoring, validation
+from leadflow.operators import changes, deals, explore, reports, scoring, validation
 from leadflow.operators.cleaning import date_quarantine, impute_leads, null_counts
 from leadflow.plans.cleaned import cleaned_leads, run_cleaning
 from leadflow.schema import DEDUPED_COLUMNS
-from leadflow.sources.export import read_leads
+from leadflow.sources.export import read_deals, read_lead_changes, read_leads
 from leadflow.sources.store import TableStore
 
 
@@ -230,3 +230,66 @@ def followup_stop_bands(spark: SparkSession, data_dir: str, threshold: float = S
 
 def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.premium_outliers(cleaned_leads(spark, data_dir))
+
+
+# --------------------------------------------------------------- change feed
+def _change_inputs(spark: SparkSession, data_dir: str):
+    run = run_cleaning(spark, data_dir)
+    base = changes.lead_base(run.clean(keep_row_no=True))
+    return run, base, read_lead_changes(spark, data_dir)
+
+
+def lead_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every lead after the whole change feed (not written)."""
+    _, base, feed = _change_inputs(spark, data_dir)
+    return changes.apply_lead_changes(base, feed)
+
+
+def apply_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into the cleaned leads and write the lead state table.
+
+    The state is a pure function of the export and the feed, committed as a
+    new table version; a rerun after a stop recomputes and commits the same
+    rows, so no change is ever applied twice.
+    """
+    return TableStore.for_input(spark, data_dir).write(lead_state(spark, data_dir), "lead_state")
+
+
+def current_stage_premium_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = reports.stage_premium_risk(lead_state(spark, data_dir))
+    return TableStore.for_input(spark, data_dir).write(report, "current_stage_premium_risk")
+
+
+def agent_open_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.agent_open_premium(lead_state(spark, data_dir))
+
+
+def stage_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, base, feed = _change_inputs(spark, data_dir)
+    return changes.stage_transition_counts(base, feed)
+
+
+def negotiation_ageing(spark: SparkSession, data_dir: str, as_of: str | None = None, days: int = 15) -> DataFrame:
+    run, base, feed = _change_inputs(spark, data_dir)
+    state = changes.apply_lead_changes(base, feed)
+    latest = run.raw.select("lead_id", "row_no", "created_time")
+    created = latest.groupBy("lead_id").agg(F.max_by("created_time", "row_no").alias("created_time"))
+    when = None if as_of is None else F.lit(as_of)
+    return changes.negotiation_ageing(state, base, feed, created, as_of=when, days=days)
+
+
+def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.late_change_report(read_lead_changes(spark, data_dir))
+
+
+# --------------------------------------------------------------------- deals
+def won_deal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deals.won_deal_reconciliation(cleaned_leads(spark, data_dir), read_deals(spark, data_dir))
+
+
+def booked_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deals.booked_revenue_by_month(read_deals(spark, data_dir))
+
+
+def deal_premium_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deals.deal_premium_mismatch(cleaned_leads(spark, data_dir), read_deals(spark, data_dir))

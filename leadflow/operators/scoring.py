@@ -411,3 +411,13 @@ SELECT month, agent_name, conversion_rate, avg_won_premium, tag,
   COALESCE(tag <> LAG(tag) OVER (PARTITION BY agent_name ORDER BY month), false) AS changed
 FROM card
 """
+
+LEAD_ASSIGNMENT_SQL = CLEAN_LEADS_CTE + ", src AS (SELECT * FROM clean_leads)" + scorecard_sql() + _SCORES_BODY + """
+, top AS (SELECT list(agent_name ORDER BY revenue_rank, agent_name) AS agents FROM (
+    SELECT agent_name, revenue_rank FROM card WHERE agent_name IS NOT NULL
+    ORDER BY revenue_rank, agent_name LIMIT 3) t)
+SELECT p.lead_id, p.position, p.tier,
+  CASE WHEN p.tier <= 2 THEN t.agents[CAST(((p.position - 1) % len(t.agents)) + 1 AS INTEGER)]
+       WHEN p.tier = 5 THEN 'NURTURE' ELSE p.agent_name END AS assigned_to
+FROM priority p CROSS JOIN top t
+"""

@@ -8,10 +8,12 @@ versioned store under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.operators import changes, deals, explore, reports, scoring, validation
+from leadflow.operators import approx, changes, deals, explore, learning, reports, scoring, validation
 from leadflow.operators.cleaning import date_quarantine, impute_leads, null_counts
 from leadflow.plans.cleaned import cleaned_leads, run_cleaning
 from leadflow.schema import DEDUPED_COLUMNS
@@ -293,3 +295,34 @@ def booked_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_premium_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return deals.deal_premium_mismatch(cleaned_leads(spark, data_dir), read_deals(spark, data_dir))
+
+
+# ------------------------------------------------------ approximate statistics
+def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_impute(run_cleaning(spark, data_dir).deduped)
+
+
+def premium_quantiles_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.premium_quantiles_by_policy(cleaned_leads(spark, data_dir))
+
+
+def approx_distinct_leads_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_leads_by_agent(read_leads(spark, data_dir))
+
+
+# ---------------------------------------------------------------- learning
+def learned_lead_weights(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    """Logistic weights of the five winner-profile tests, trained before ``cutoff``."""
+    train, _ = learning.split_by_date(cleaned_leads(spark, data_dir), cutoff)
+    _, model = learning.fit_profile_weights(train)
+    return learning.weights_frame(spark, model)
+
+
+def learned_lead_scores(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    """Won probability of every open lead; the model and the scores are written."""
+    clean = cleaned_leads(spark, data_dir)
+    train, _ = learning.split_by_date(clean, cutoff)
+    model = learning.fit_lead_model(train)
+    store = TableStore.for_input(spark, data_dir)
+    model.write().save(f"{store.location('lead_model')}/m-{uuid.uuid4().hex}")
+    return store.write(learning.score_leads(model, learning.open_rows(clean)), "learned_lead_scores")

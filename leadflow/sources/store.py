@@ -116,3 +116,66 @@ class TableStore:
             [(version, path, int(time.time() * 1000))], _COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(f"{self.location(name)}/_commits")
+
+
+_PART_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_ns", T.LongType()),
+    ]
+)
+
+
+class PartLog:
+    """An append-only table made of committed parts, each under an integer key.
+
+    Writing a part puts its files in a new directory and then appends a
+    commit record. A part written again under the same key (a replayed
+    stream batch, a rerun after a stop) supersedes the earlier one, so every
+    key counts once; an interrupted write leaves an uncommitted directory
+    that readers never see. Nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def _records(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_PART_SCHEMA).json(f"{self.base}/_parts")
+        except AnalysisException:
+            return None
+
+    def parts(self) -> list[tuple[int, str]]:
+        """(key, path) of the latest commit of every key, in key order.
+
+        One small record per committed part (per stream batch or per ingest
+        run) -- metadata, not data.
+        """
+        records = self._records()
+        if records is None:
+            return []
+        latest = records.groupBy("key").agg(F.max_by("path", "committed_ns").alias("path"))
+        return [(r["key"], r["path"]) for r in latest.orderBy("key").collect()]
+
+    def last_key(self) -> int | None:
+        records = self._records()
+        if records is None:
+            return None
+        row = records.agg(F.max("key").alias("k")).first()
+        return None if row is None else row["k"]
+
+    def append(self, df: DataFrame, key: int) -> str:
+        path = f"{self.base}/part-{key}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(int(key), path, time.time_ns())], _PART_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{self.base}/_parts")
+        return path
+
+    def read(self, schema: T.StructType, below: int | None = None) -> DataFrame:
+        """Union of the committed parts (only keys under ``below`` when given)."""
+        paths = [p for k, p in self.parts() if below is None or k < below]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

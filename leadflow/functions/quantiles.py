@@ -44,6 +44,7 @@ class _Target:
     margin: float = 3.0 / ACCURACY
     values: dict | None = None
     done: bool = False
+    first_guess: list | None = None
 
     def in_bracket(self):
         x = F.col(self.column)
@@ -76,15 +77,26 @@ def linear_quantiles(
     the two middle values for an even count.
     """
     x = df.select([F.col(c).cast("double").alias(c) for c in columns])
-    counts = x.agg(*[F.count(c).alias(c) for c in columns]).first()
+    # First pass: counts, and approximate bracket ends around every wanted
+    # probability, which a large column needs next anyway.
+    margin = 3.0 / ACCURACY
+    first = x.agg(
+        *[F.count(c).alias(f"n_{c}") for c in columns],
+        *[
+            F.percentile_approx(c, [max(0.0, p - margin), min(1.0, p + margin)], ACCURACY).alias(f"q_{c}_{i}")
+            for c in columns
+            for i, p in enumerate(probabilities)
+        ],
+    ).first()
     targets = []
     for c in columns:
-        n = int(counts[c])
-        for p in probabilities:
+        n = int(first[f"n_{c}"])
+        for i, p in enumerate(probabilities):
             pos = p * (n - 1)
             t = _Target(c, p, n=n, inside=n)
             t.lo_rank, t.hi_rank = int(math.floor(pos)), int(math.ceil(pos))
             t.done = n == 0
+            t.first_guess = first[f"q_{c}_{i}"] if n > gather_limit else None
             targets.append(t)
 
     for _ in range(MAX_ROUNDS):
@@ -110,14 +122,20 @@ def linear_quantiles(
             f_lo = (t.lo_rank - t.below) / t.inside
             f_hi = (t.hi_rank - t.below) / t.inside
             probes.append((max(0.0, f_lo - t.margin), min(1.0, f_hi + t.margin)))
-        approx = x.agg(
-            *[
-                F.percentile_approx(
-                    F.when(t.in_bracket(), F.col(t.column)), list(pr), ACCURACY
-                ).alias(f"a{i}")
-                for i, (t, pr) in enumerate(zip(pending, probes))
-            ]
-        ).first()
+        guessed = all(t.first_guess is not None for t in pending)
+        if guessed:
+            approx = {f"a{i}": t.first_guess for i, t in enumerate(pending)}
+        else:
+            approx = x.agg(
+                *[
+                    F.percentile_approx(
+                        F.when(t.in_bracket(), F.col(t.column)), list(pr), ACCURACY
+                    ).alias(f"a{i}")
+                    for i, (t, pr) in enumerate(zip(pending, probes))
+                ]
+            ).first()
+        for t in pending:
+            t.first_guess = None
         cands = []
         for i, (t, pr) in enumerate(zip(pending, probes)):
             qlo, qhi = approx[f"a{i}"]

@@ -16,8 +16,9 @@ from leadflow.operators.cleaning import FillValues, impute_leads
 # Sketch sizes: rank error at most n / accuracy.
 MEDIAN_ACCURACY = 10_000
 QUANTILE_ACCURACY = 1_000
-# Relative standard deviation of the distinct-count sketch (1 % at two sigma).
-DISTINCT_RSD = 0.005
+# Relative standard deviation of the distinct-count sketch: 2^14 registers,
+# a standard error of 0.8 %, so 95 % of counts fall within 1.6 %.
+DISTINCT_RSD = 0.01
 
 
 def approx_fill_values(deduped: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> FillValues:

@@ -50,6 +50,11 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Session setting that separates the outputs and stream state of runs that
+# share an input folder (default: one namespace per input folder).
+NAMESPACE_CONF = "leadflow.namespace"
+
+
 def dataset_key(data_dir: str) -> str:
     """Short stable name for an input folder, so outputs of inputs never mix."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -64,7 +69,9 @@ class TableStore:
 
     @classmethod
     def for_input(cls, spark: SparkSession, data_dir: str, area: str = "tables") -> "TableStore":
-        return cls(spark, f"{storage_root(spark)}/leadflow-{LAYOUT}/{dataset_key(data_dir)}/{area}")
+        namespace = spark.conf.get(NAMESPACE_CONF, None) or "default"
+        key = f"{namespace}/{dataset_key(data_dir)}"
+        return cls(spark, f"{storage_root(spark)}/leadflow-{LAYOUT}/{key}/{area}")
 
     def location(self, name: str) -> str:
         return f"{self.base}/{name}"

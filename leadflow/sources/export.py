@@ -48,7 +48,8 @@ def read_leads_csv(spark: SparkSession, path: str, null_token: str = "NA") -> Da
     """Read a lead export written as CSV with a header row.
 
     Headers may carry spaces around names; they are matched to the fixed
-    schema by position, so the header text itself is ignored. Cells may hold
+    schema by position, so the header text itself is ignored. Spaces inside
+    cells are kept: padded names are part of the raw data. Cells may hold
     quoted text with commas and newlines (``multiLine``). ``null_token`` and
     empty cells become null. ``tags`` is split back into an array.
     """
@@ -61,12 +62,16 @@ def read_leads_csv(spark: SparkSession, path: str, null_token: str = "NA") -> Da
         .option("escape", '"')
         .option("nullValue", null_token)
         .option("emptyValue", None)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
     return df.withColumn(
         "tags",
-        F.when(F.col("tags").isNull(), F.lit(None)).otherwise(F.split(F.col("tags"), r"\|")),
+        F.when(F.col("tags").isNull(), F.lit(None))
+        .otherwise(F.split(F.col("tags"), r"\|"))
+        .cast(T.ArrayType(T.StringType(), True)),
     )
 
 
@@ -77,13 +82,13 @@ def write_leads_csv(df: DataFrame, path: str, null_token: str = "NA") -> None:
     out = df
     for f in df.schema.fields:
         if isinstance(f.dataType, T.ArrayType):
-            out = out.withColumn(f.name, F.concat_ws("|", F.col(f.name)))
-            out = out.withColumn(
-                f.name, F.when(df[f.name].isNull(), F.lit(None)).otherwise(F.col(f.name))
-            )
+            c = F.col(f.name)
+            out = out.withColumn(f.name, F.when(c.isNull(), F.lit(None)).otherwise(F.concat_ws("|", c)))
     (
         out.write.option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", null_token)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .mode("errorifexists")

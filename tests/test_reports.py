@@ -1,4 +1,4 @@
-import datetime as dt
+from pyspark.sql import functions as F
 
 from leadflow.operators import explore, reports, scoring
 from leadflow.plans.cleaned import cleaned_leads
@@ -126,10 +126,8 @@ def test_invariants_on_real_tables(spark, sf001):
     assert sum(r["total_leads"] for r in risk) == n
     assert abs(sum(r["share_pct"] for r in risk) - 100.0) < 0.01 * len(risk)
     cohorts = reports.monthly_cohorts(clean).orderBy("cohort").collect()
-    total_rev = float(sum(r["_rev"] for r in clean.groupBy().agg(
-        __import__("pyspark.sql.functions", fromlist=["sum"]).sum(
-            __import__("pyspark.sql.functions", fromlist=["when"]).when(clean.lead_status == "Closed Won", clean.premium_amount).otherwise(0)
-        ).alias("_rev")).collect()))
+    won_premium = F.when(F.col("lead_status") == "Closed Won", F.col("premium_amount")).otherwise(0)
+    total_rev = float(clean.agg(F.sum(won_premium)).first()[0])
     assert abs(cohorts[-1]["running_revenue"] - total_rev) < 1e-6
     for r in cohorts:
         if r["cohort"] is not None:

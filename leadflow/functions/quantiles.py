@@ -13,7 +13,7 @@ premiums. Here an exact order statistic is found by narrowing a value bracket:
    are sorted and the wanted ranks read off.
 
 Every pass is one distributed aggregate; only counts, bracket ends and the
-final bounded bracket reach the driver. Each narrowing divides the bracket by
+final bracket of at most ``gather_limit`` values reach the driver. Each narrowing divides the bracket by
 roughly the sketch accuracy, so a handful of passes cover any table size.
 """
 
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GATHER_LIMIT = 50_000
+GATHER_LIMIT = 200_000
 ACCURACY = 10_000
 MAX_ROUNDS = 12
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.measures import holds_value, is_open
 from leadflow.operators.cleaning import CLEAN_LEADS_CTE
+from leadflow.operators.ordering import with_positions
 from leadflow.schema import CLEAN_COLUMNS, NEGOTIATION, PREMIUM_TYPE
 
 FIELDS = ("lead_status", "follow_up_count", "premium_amount", "agent_name")
@@ -108,39 +109,49 @@ def apply_lead_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
 def status_steps(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Each lead's status sequence: base status, then statuses set by changes.
 
-    Changes from the first delete on are left out. Output: lead_id, step
-    ordering (changed_at, change_id; the base step first), status, and
+    Changes from the first delete on are left out. Output: lead_id, the
+    step's changed_at and change_id (null for the base step), status, and
     ``prev_status``/``has_prev`` of the previous step.
+
+    No window runs per lead, because one lead may carry a large part of the
+    feed. The first delete of each lead comes from a map-side aggregate;
+    every step then gets a global position from a range-partitioned sort;
+    the previous step is the row at position - 1 of the same lead, found by
+    an equi-join on the unique position.
     """
     d = distinct_changes(known_changes(base, changes))
-    order = Window.partitionBy("lead_id").orderBy(F.col("changed_at").asc_nulls_first(), F.col("change_id").asc_nulls_first())
-    deletes_so_far = F.max(holds_value(F.col("op"), "delete").cast("int")).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stamp = F.struct(F.col("changed_at"), F.col("change_id"))
+    first_delete = (
+        d.where(holds_value(F.col("op"), "delete"))
+        .groupBy("lead_id")
+        .agg(F.min(stamp).alias("_first_delete"))
     )
     live = (
-        d.withColumn("_deleted", deletes_so_far)
-        .where(F.col("_deleted") == 0)
+        d.join(first_delete, "lead_id", "left")
+        .where(F.col("_first_delete").isNull() | (stamp < F.col("_first_delete")))
         .where(F.col("lead_status").isNotNull())
-        .select("lead_id", "changed_at", "change_id", F.col("lead_status").alias("status"), F.lit(False).alias("_is_base"))
+        .select("lead_id", "changed_at", "change_id", F.col("lead_status").alias("status"), F.lit(1).alias("_kind"))
     )
     start = base.select(
         "lead_id",
         F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(None).cast("bigint").alias("change_id"),
         F.col("lead_status").alias("status"),
-        F.lit(True).alias("_is_base"),
+        F.lit(0).alias("_kind"),
     )
-    steps = start.unionByName(live)
-    seq = Window.partitionBy("lead_id").orderBy(
-        F.col("_is_base").desc(), F.col("changed_at").asc_nulls_first(), F.col("change_id").asc_nulls_first()
+    order = [F.col("lead_id").asc(), F.col("_kind").asc(), F.col("changed_at").asc(), F.col("change_id").asc()]
+    steps = with_positions(start.unionByName(live), order, name="_pos")
+    prev = steps.select(
+        F.col("lead_id").alias("_p_lead"), (F.col("_pos") + 1).alias("_p_next"), F.col("status").alias("prev_status")
     )
-    return steps.select(
+    joined = steps.join(prev, (F.col("_pos") == F.col("_p_next")) & (F.col("lead_id") == F.col("_p_lead")), "left")
+    return joined.select(
         "lead_id",
         "changed_at",
         "change_id",
         "status",
-        F.lag("status").over(seq).alias("prev_status"),
-        (F.row_number().over(seq) > 1).alias("has_prev"),
+        "prev_status",
+        F.col("_p_lead").isNotNull().alias("has_prev"),
     )
 
 
@@ -300,3 +311,33 @@ SELECT agent_name, COUNT(*) AS open_leads, CAST(SUM(premium_amount) AS DOUBLE) A
   COUNT(*) FILTER (WHERE lead_status = 'Negotiation') AS negotiation_leads
 FROM state WHERE lead_status IS NOT NULL AND lead_status NOT IN ('Closed Won', 'Closed Lost') GROUP BY 1
 """
+
+
+def agent_workload_balance(state: DataFrame, heavy_pct: float = 125.0, light_pct: float = 75.0) -> DataFrame:
+    """Open leads per named agent against the team mean, to rebalance assignment.
+
+    load_index = 100 * open_leads / mean open leads over named agents;
+    band HEAVY at or above ``heavy_pct``, LIGHT at or below ``light_pct``.
+    """
+    g = (
+        state.where(is_open() & F.col("agent_name").isNotNull())
+        .groupBy("agent_name")
+        .agg(F.count(F.lit(1)).alias("open_leads"), F.sum("premium_amount").cast("double").alias("open_premium"))
+    )
+    team = F.avg("open_leads").over(Window.partitionBy())
+    out = g.select("*", team.alias("team_open_leads"))
+    index = F.col("open_leads") * F.lit(100.0) / F.col("team_open_leads")
+    band = F.when(index >= heavy_pct, "HEAVY").when(index <= light_pct, "LIGHT").otherwise("NORMAL")
+    return out.select("agent_name", "open_leads", "open_premium", "team_open_leads", index.alias("load_index"), band.alias("band"))
+
+
+AGENT_WORKLOAD_BALANCE_SQL = CHANGE_STATE_CTE + """
+, g AS (SELECT agent_name, COUNT(*) AS open_leads, CAST(SUM(premium_amount) AS DOUBLE) AS open_premium FROM state
+        WHERE agent_name IS NOT NULL AND lead_status IS NOT NULL AND lead_status NOT IN ('Closed Won', 'Closed Lost')
+        GROUP BY 1),
+t AS (SELECT *, AVG(open_leads) OVER () AS team_open_leads FROM g)
+SELECT agent_name, open_leads, open_premium, team_open_leads, open_leads * 100.0 / team_open_leads AS load_index,
+  CASE WHEN open_leads * 100.0 / team_open_leads >= 125 THEN 'HEAVY'
+       WHEN open_leads * 100.0 / team_open_leads <= 75 THEN 'LIGHT' ELSE 'NORMAL' END AS band
+FROM t
+"""

@@ -106,3 +106,38 @@ SELECT c.lead_id, CAST(c.premium_amount AS DOUBLE) AS premium_amount, s.amount,
 FROM clean_leads c JOIN single s USING (lead_id)
 WHERE c.lead_status = 'Closed Won' AND (s.amount IS NULL OR abs(s.amount - CAST(c.premium_amount AS DOUBLE)) > 1)
 """
+
+
+def deal_cycle_time(clean: DataFrame, deals: DataFrame) -> DataFrame:
+    """Days from lead date to closing date of single won deals, per source and policy.
+
+    Uses won leads with exactly one won deal (a MATCHED reconciliation) and
+    both dates present; one row per (lead_source, policy_type) of the lead.
+    """
+    single = (
+        won_deals(deals)
+        .where(F.col("lead_id").isNotNull())
+        .groupBy("lead_id")
+        .agg(F.count(F.lit(1)).alias("_deals"), F.max("closing_date").alias("closing_date"))
+        .where(F.col("_deals") == 1)
+    )
+    leads = clean.where(is_won()).select("lead_id", "lead_source", "policy_type", "lead_date")
+    days = F.datediff(F.col("closing_date"), F.col("lead_date"))
+    j = leads.join(single, "lead_id").where(F.col("lead_date").isNotNull() & F.col("closing_date").isNotNull())
+    return j.groupBy("lead_source", "policy_type").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.avg(days).alias("avg_days"),
+        F.min(days).alias("min_days"),
+        F.max(days).alias("max_days"),
+    )
+
+
+DEAL_CYCLE_TIME_SQL = CLEAN_LEADS_CTE + """
+, single AS (SELECT lead_id, MAX(closing_date) AS closing_date FROM deals
+             WHERE stage = 'Closed Won' AND lead_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) = 1),
+j AS (SELECT c.lead_source, c.policy_type, CAST(s.closing_date - c.lead_date AS INTEGER) AS days
+      FROM clean_leads c JOIN single s USING (lead_id)
+      WHERE c.lead_status = 'Closed Won' AND c.lead_date IS NOT NULL AND s.closing_date IS NOT NULL)
+SELECT lead_source, policy_type, COUNT(*) AS deals, AVG(days) AS avg_days, MIN(days) AS min_days, MAX(days) AS max_days
+FROM j GROUP BY 1, 2
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.sources.store import storage_root
+
 _LOCAL_BITS = 33
 
 
@@ -23,6 +25,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     checkpoint folder, so the positions are fixed once and survive the loss
     of an executor.
     """
+    storage_root(df.sparkSession)  # makes sure a reliable checkpoint folder is set
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)

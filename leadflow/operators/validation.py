@@ -11,6 +11,9 @@ from leadflow.schema import DEDUPE_KEY, STAGES
 # Spellings of gender the cleaning understands; anything else is reported.
 KNOWN_GENDERS = ("Male", "Female", "M", "FEMALE")
 
+# Columns the issue codes read (besides row_no).
+ISSUE_COLUMNS = (*DEDUPE_KEY, "lead_date")
+
 # Category columns whose spellings are compared for variants.
 CATEGORY_COLUMNS = ("lead_source", "lead_status", "city", "gender", "policy_type", "agent_name")
 

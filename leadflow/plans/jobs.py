@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import approx, changes, deals, explore, learning, reports, scoring, validation
+from leadflow.functions.text import is_bad_date_text
 from leadflow.operators.cleaning import date_quarantine, impute_leads, null_counts
 from leadflow.plans.cleaned import cleaned_leads, run_cleaning
 from leadflow.schema import DEDUPED_COLUMNS
@@ -23,16 +24,26 @@ from leadflow.sources.store import TableStore
 
 # ------------------------------------------------------------- export checks
 def validate_lead_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed export with the issue codes of every row; bad-date rows quarantined."""
+    """Issue codes of every export row; typed export and bad-date quarantine written.
+
+    The typed export and the quarantine are row-local and are written
+    straight from the scan. Only the narrow issue columns take part in the
+    repeat-flag shuffle, so long notes and tags never cross the network.
+    """
     store = TableStore.for_input(spark, data_dir)
-    typed = store.write(read_leads(spark, data_dir), "typed_export")
-    checked = store.write(validation.validate_leads(typed), "export_issues")
-    store.write(checked.where(F.array_contains("issues", "bad_date")), "export_date_quarantine")
-    return checked.select("row_no", "lead_id", "issues")
+    raw = read_leads(spark, data_dir)
+    store.write(raw, "typed_export")
+    store.write(raw.where(is_bad_date_text("lead_date")), "export_date_quarantine")
+    narrow = raw.select("row_no", *validation.ISSUE_COLUMNS)
+    issues = validation.validate_leads(narrow).select("row_no", "lead_id", "issues")
+    return store.write(issues, "export_issues")
 
 
 def export_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.export_batch_summary(validation.validate_leads(read_leads(spark, data_dir)))
+    raw = read_leads(spark, data_dir).select(
+        "row_no", "exported_at", "created_time", *validation.ISSUE_COLUMNS
+    )
+    return validation.export_batch_summary(validation.validate_leads(raw))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,3 +337,11 @@ def learned_lead_scores(spark: SparkSession, data_dir: str, cutoff: str = "2025-
     store = TableStore.for_input(spark, data_dir)
     model.write().save(f"{store.location('lead_model')}/m-{uuid.uuid4().hex}")
     return store.write(learning.score_leads(model, learning.open_rows(clean)), "learned_lead_scores")
+
+
+def agent_workload_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.agent_workload_balance(lead_state(spark, data_dir))
+
+
+def deal_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deals.deal_cycle_time(cleaned_leads(spark, data_dir), read_deals(spark, data_dir))

@@ -113,3 +113,42 @@ def test_booked_revenue_counts_repeated_deals_once(spark):
     )
     r = deals.booked_revenue_by_month(d).collect()[0]
     assert (r["deals"], r["booked"], r["leads"]) == (3, 105.0, 1)
+
+
+def test_hot_lead_sequence_spanning_partitions(spark):
+    import random
+
+    rng = random.Random(5)
+    base = _base(spark)
+    stages = ["Lead", "Contacted", "Quote Sent", "Negotiation"]
+    feed = []
+    for i in range(3000):
+        feed.append(
+            {
+                "lead_id": "A",
+                "changed_at": at(rng.randint(0, 500)),  # many equal times: change_id breaks ties
+                "received_at": at(rng.randint(0, 900)),
+                "lead_status": rng.choice(stages + [None]),
+            }
+        )
+    feed.append({"lead_id": "A", "changed_at": at(400), "received_at": at(999), "op": "delete"})
+    rows = factory.changes(spark, feed).repartition(16)
+    got = {(r["from_status"], r["to_status"]): r["transitions"] for r in changes.stage_transition_counts(base, rows).collect()}
+    # Brute force over the same rules.
+    seq = ["Contacted"]  # base status of A (its latest export row)
+    first_id = {}
+    for i, c in enumerate(feed):
+        content = (c["changed_at"], c.get("op", "update"), c.get("lead_status"))
+        first_id.setdefault(content, i + 1)  # repeated content counts once, at its first change_id
+    ordered = sorted(((k[0], i, {"op": k[1], "lead_status": k[2]}) for k, i in first_id.items()), key=lambda t: (t[0], t[1]))
+    for _, _, c in ordered:
+        if c.get("op") == "delete":
+            break
+        if c["lead_status"] is not None:
+            seq.append(c["lead_status"])
+    want = {}
+    for a, b in zip(seq, seq[1:]):
+        if a != b:
+            want[(a, b)] = want.get((a, b), 0) + 1
+    got_a = {k: v for k, v in got.items() if k[0] is not None}
+    assert got_a == want

@@ -1,18 +1,29 @@
 """Daily lead intake kept from the export read as a stream.
 
-Each micro-batch keeps its rows whose eleven-column key is new -- first in
-the batch by row_no and absent from the rows kept by earlier batches -- and
-writes them, with per-day partial counts, as parts under the batch id. The
+The export arrives in row_no order. A streaming aggregation keyed by the
+eleven-column dedupe key keeps, in Spark's state store, each key's first
+row (smallest row_no) and the batch time it was first seen. Partial
+aggregation combines the copies of a key map-side before the shuffle, so a
+key holding a large share of the rows costs no more than any other, and
+each micro-batch touches only the state of the keys it carries: its cost
+does not grow with the rows kept before.
+
+A key first seen in the current micro-batch is new: its first row is
+written, with per-day partial counts, as parts under the batch id. The
 daily table is the sum of all partial counts, so a late batch updates the
-past days it touches. A replayed micro-batch supersedes its own parts and
-compares only against batches before it.
+past days it touches. A replayed micro-batch keeps its batch time (Spark
+stores it in the offset log) and supersedes its own parts.
+
+No watermark is set: a copy can arrive months later and must still be
+recognised, so the key state lives as long as the stream (use the RocksDB
+state store provider on a cluster).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,12 +59,24 @@ class IntakeStream:
         return cls.at(spark, TableStore.for_input(spark, data_dir, area="streams").location("intake"))
 
 
-def first_new_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    first = Window.partitionBy(*DEDUPE_KEY).orderBy(F.col("row_no").asc())
-    firsts = batch.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
-    keys = seen.select(*[F.col(c).alias(f"_s_{c}") for c in DEDUPE_KEY])
-    cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in DEDUPE_KEY]
-    return firsts.join(keys, cond, "left_anti")
+def first_rows(rows: DataFrame) -> DataFrame:
+    """Per dedupe key: the first row's row_no and lead_date, first and last batch time seen.
+
+    In a stream, ``current_timestamp()`` is the micro-batch time, the same
+    for all rows of a batch and increasing from batch to batch.
+    """
+    stamped = rows.withColumn("_seen", F.current_timestamp())
+    return stamped.groupBy(*DEDUPE_KEY).agg(
+        F.min(F.struct("row_no", "lead_date")).alias("_first"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+    )
+
+
+def new_rows(updated: DataFrame) -> DataFrame:
+    """Keys of an update batch that were first seen in that batch, as kept rows."""
+    fresh = updated.where(F.col("_first_seen") == F.col("_last_seen"))
+    return fresh.select(F.col("_first.row_no").alias("row_no"), *DEDUPE_KEY, F.col("_first.lead_date").alias("lead_date"))
 
 
 def day_partials(kept: DataFrame) -> DataFrame:
@@ -72,14 +95,14 @@ def daily_intake(out: IntakeStream) -> DataFrame:
 
 
 def run_intake_stream(spark: SparkSession, rows_stream: DataFrame, out: IntakeStream) -> None:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = out.kept.read(KEPT_SCHEMA, below=batch_id)
-        new = first_new_rows(batch.select(*KEPT_SCHEMA.names), seen)
-        kept = out.kept.spark.read.parquet(out.kept.append(new, batch_id))
+    def write_batch(updated: DataFrame, batch_id: int) -> None:
+        kept = out.kept.spark.read.parquet(out.kept.append(new_rows(updated), batch_id))
         out.days.append(day_partials(kept), batch_id)
 
+    firsts = first_rows(rows_stream.select(*KEPT_SCHEMA.names))
     query = (
-        rows_stream.writeStream.foreachBatch(write_batch)
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
         .option("checkpointLocation", out.checkpoint)
         .trigger(availableNow=True)
         .start()

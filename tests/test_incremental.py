@@ -87,4 +87,34 @@ def test_intake_stream_with_late_batches_equals_batch(spark, sf0001, scratch):
     from leadflow.operators.cleaning import dedupe_leads
 
     want = intake.day_partials(dedupe_leads(raw))
-    assert _same(got, want)
+    # Premium sums differ only in float addition order between batch cuts.
+    rounded = F.round("premium", 4).alias("premium")
+    assert _same(got.select("lead_day", "leads", rounded, "won"), want.select("lead_day", "leads", rounded, "won"))
+
+
+def test_intake_stream_keeps_first_copy_across_batches(spark, scratch):
+    from tests import factory
+
+    hot = {"lead_id": "LD000000000002", "city": None, "age": None}  # null key columns compare equal
+    first = [{"row_no": 1, "lead_id": "LD000000000001"}, {"row_no": 2, "lead_id": "LD000000000001", "lead_date": "2024-01-16"}]
+    first += [{"row_no": 10 + i, **hot} for i in range(500)]
+    second = [
+        {"row_no": 900, "lead_id": "LD000000000001", "lead_date": "2024-01-17"},
+        {"row_no": 901, **hot, "lead_date": "2024-02-01"},
+        {"row_no": 902, "lead_id": "LD000000000003", "lead_date": "TBD"},
+        {"row_no": 903, "lead_id": "LD000000000004", "lead_date": "2023-05-01", "lead_status": "Closed Won"},
+    ]
+    parts = []
+    for i, rows in enumerate([first, second], start=1):
+        folder = os.path.join(scratch, "split", f"export-{i:03d}")
+        factory.leads(spark, rows).repartition(3).coalesce(1).write.parquet(folder)
+        parts.append(folder)
+    source = os.path.join(scratch, "export")
+    out = intake.IntakeStream.at(spark, os.path.join(scratch, "intake"))
+    for upto in (1, 2):
+        _feed_folder(spark, parts, source, upto, "crm_leads")
+        intake.run_intake_stream(spark, export_stream(spark, source), out)
+    got = {str(r["lead_day"]): (r["leads"], r["premium"], r["won"]) for r in intake.daily_intake(out).collect()}
+    assert got == {"2024-01-15": (2, 20000.0, 0), "2023-05-01": (1, 10000.0, 1)}
+    kept = sorted(r["row_no"] for r in out.kept.read(intake.KEPT_SCHEMA).collect())
+    assert kept == [1, 10, 902, 903]

@@ -10,6 +10,10 @@ the merge of all parts applied to the base leads -- independent of how the
 feed was cut into micro-batches or in which order changes arrived. A
 replayed micro-batch rewrites its own part under the same batch id.
 
+The stage counts are kept up to date the same way: each micro-batch adds
+the change in counts of the leads it touched to the counts written by the
+batch before it, so it never recomputes the state of untouched leads.
+
 No watermark is set: a change counts however late it arrives, so the dedupe
 state is kept for the life of the stream (use the RocksDB state store
 provider on a cluster).
@@ -68,6 +72,29 @@ def stage_counts(state: DataFrame) -> DataFrame:
     return state.groupBy("lead_status").agg(F.count(F.lit(1)).alias("leads"))
 
 
+def stage_delta(base: DataFrame, prior: DataFrame, current: DataFrame) -> DataFrame:
+    """Change of the per-stage lead counts caused by one micro-batch.
+
+    Only the leads the batch touches are compared: their state before it
+    (base merged with earlier summaries) counts -1, their state after it
+    counts +1. Both sides are cut to the touched leads by semi joins, so
+    the batch shuffles its own leads rather than the whole lead state.
+    """
+    touched = current.select("lead_id")
+    base_t = base.join(touched, "lead_id", "left_semi")
+    prior_t = prior.join(touched, "lead_id", "left_semi")
+    before = apply_summaries(base_t, merge_summaries(prior_t))
+    after = apply_summaries(base_t, merge_summaries(prior_t.unionByName(current)))
+    moves = before.select("lead_status", F.lit(-1).alias("_d")).unionByName(after.select("lead_status", F.lit(1).alias("_d")))
+    return moves.groupBy("lead_status").agg(F.sum("_d").alias("leads"))
+
+
+def add_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
+    """Stage counts plus a delta; stages left with no lead drop out."""
+    summed = counts.unionByName(delta).groupBy("lead_status").agg(F.sum("leads").cast("bigint").alias("leads"))
+    return summed.where(F.col("leads") != 0)
+
+
 def current_state(base: DataFrame, out: LeadStateStream) -> DataFrame:
     spark = base.sparkSession
     return apply_summaries(base, merge_summaries(out.summaries.read(_summary_schema(spark))))
@@ -80,13 +107,14 @@ def run_lead_state_stream(
     known = changes_stream.join(base.select("lead_id"), "lead_id", "left_semi")
     distinct = known.groupBy(*CHANGE_CONTENT).agg(F.min("change_id").alias("change_id"))
 
+    schema = _summary_schema(spark)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            out.summaries.append(summarize_changes(batch), batch_id)
-            out.counts.append(stage_counts(current_state(base, out)), batch_id)
-        finally:
-            batch.unpersist()
+        prior = out.summaries.read(schema, below=batch_id)
+        current = spark.read.parquet(out.summaries.append(summarize_changes(batch), batch_id))
+        earlier = [p for k, p in out.counts.parts() if k < batch_id]
+        counts = spark.read.parquet(earlier[-1]) if earlier else stage_counts(base)
+        out.counts.append(add_counts(counts, stage_delta(base, prior, current)), batch_id)
 
     query = (
         distinct.writeStream.outputMode("update")

@@ -308,6 +308,31 @@ def monthly_cohorts(clean: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------ source x intake month
+def source_monthly_trend(clean: DataFrame) -> DataFrame:
+    """Per lead source and intake month: volume, conversion and its change.
+
+    ``change`` is the conversion rate against the same source's previous
+    present month (gaps are not filled); ``source_share`` is the source's
+    share of that month's leads. A null lead date forms its own month,
+    first in order. Both windows run over the (source, month) rows only.
+    """
+    g = clean.groupBy("lead_source", F.date_format("lead_date", "yyyy-MM").alias("cohort")).agg(*_won_measures())
+    by_source = Window.partitionBy("lead_source").orderBy(F.col("cohort").asc_nulls_first())
+    rate = pct(F.col("won"), F.col("leads"))
+    month_leads = F.sum("leads").over(Window.partitionBy("cohort"))
+    return g.select(
+        "lead_source",
+        "cohort",
+        "leads",
+        "won",
+        r(rate, 1).alias("conversion_rate"),
+        r(F.col("_rev"), 0).alias("revenue"),
+        r(pct(F.col("leads"), month_leads), 1).alias("source_share"),
+        r(rate - F.lag(rate).over(by_source), 1).alias("change"),
+    )
+
+
 # ------------------------------------------------------ age segment x policy
 def age_segment(age: str = "age") -> F.Column:
     a = F.col(age)
@@ -539,6 +564,16 @@ SELECT cohort, leads, won, lost, open, {sql_round(sql_rate('won', 'leads'), 1)}
 FROM g
 """
 
+SOURCE_MONTHLY_TREND_SQL = CLEAN_LEADS_CTE + f"""
+, g AS (SELECT lead_source, strftime(lead_date, '%Y-%m') AS cohort, COUNT(*) AS leads, {_NW} AS won, {_REV} AS rev
+        FROM clean_leads GROUP BY 1, 2)
+SELECT lead_source, cohort, leads, won, {sql_round(sql_rate('won', 'leads'), 1)} AS conversion_rate,
+  {sql_round('rev', 0)} AS revenue,
+  {sql_round('leads * 100.0 / SUM(leads) OVER (PARTITION BY cohort)', 1)} AS source_share,
+  {sql_round(f"{sql_rate('won', 'leads')} - LAG({sql_rate('won', 'leads')}) OVER (PARTITION BY lead_source ORDER BY cohort ASC NULLS FIRST)", 1)} AS change
+FROM g
+"""
+
 POLICY_AGE_SEGMENTS_BODY = f"""
 , s AS (SELECT *, CASE WHEN age < 25 THEN 'Under 25' WHEN age BETWEEN 25 AND 34 THEN '25-34'
           WHEN age BETWEEN 35 AND 44 THEN '35-44' WHEN age BETWEEN 45 AND 54 THEN '45-54'

@@ -148,6 +148,10 @@ def monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_cohorts(cleaned_leads(spark, data_dir))
 
 
+def source_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.source_monthly_trend(cleaned_leads(spark, data_dir))
+
+
 def policy_age_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.policy_age_segments(cleaned_leads(spark, data_dir))
 

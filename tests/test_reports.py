@@ -72,6 +72,21 @@ def test_cohorts_lag_previous_present_month(spark):
     assert c["2024-04"]["change"] == 50.0 and c["2024-04"]["running_revenue"] == 150.0
 
 
+def test_source_trend_lags_within_source(spark):
+    rows = [
+        {"lead_id": "A", "lead_source": "Website", "lead_date": "2024-01-05", "lead_status": "Closed Won", "premium_amount": 100.0},
+        {"lead_id": "B", "lead_source": "Website", "lead_date": "2024-01-06", "lead_status": "Lead"},
+        {"lead_id": "C", "lead_source": "Walk-in", "lead_date": "2024-01-07", "lead_status": "Closed Lost"},
+        {"lead_id": "D", "lead_source": "Website", "lead_date": "2024-04-01", "lead_status": "Closed Won", "premium_amount": 50.0},
+        {"lead_id": "E", "lead_source": None, "lead_date": "2024-04-02", "lead_status": "Lead"},
+    ]
+    got = {(x["lead_source"], x["cohort"]): x for x in reports.source_monthly_trend(_clean(spark, rows)).collect()}
+    assert set(got) == {("Website", "2024-01"), ("Walk-in", "2024-01"), ("Website", "2024-04"), ("Unknown", "2024-04")}
+    assert got[("Website", "2024-01")]["source_share"] == 66.7 and got[("Website", "2024-01")]["change"] is None
+    assert got[("Website", "2024-04")]["change"] == 50.0  # 100 % against its own January 50 %, not Walk-in's
+    assert got[("Walk-in", "2024-01")]["change"] is None and got[("Unknown", "2024-04")]["source_share"] == 50.0
+
+
 def test_scorecard_null_rules(spark):
     rows = [
         {"lead_id": "A", "agent_name": "Trainee", "lead_status": "Lead"},

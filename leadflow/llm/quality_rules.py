@@ -189,6 +189,13 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang")
     )
 
 
+def keep_passing(documents: DataFrame, cutoffs: DataFrame, text: str = "text", stratum: str = "lang") -> DataFrame:
+    """The documents that no rule rejects, with just their own columns, whatever those are called."""
+    rows = documents.select(F.struct("*").alias("__row"), F.col(text).alias("__text"), F.col(stratum).alias("__lang"))
+    checked = apply_rules(measure_text(rows, "__text").drop("__text"), cutoffs, "__lang")
+    return checked.filter("kept").select("__row.*")
+
+
 def with_labels(measured: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality") -> DataFrame:
     """Measured documents that have a label; a key whose labels disagree is left out."""
     agreed = labels.groupBy(key).agg(F.min(label).alias(label), F.max(label).alias("__other"))

@@ -12,6 +12,7 @@ from leadflow.llm import (
     byte_bpe,
     chat_perspectives,
     decontamination,
+    near_duplicates,
     personal_data,
     quality_model,
     quality_rules,
@@ -164,3 +165,9 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         warc.page_key("refers_to").alias("refers_to"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: size of its shingle set, its group of near copies, and whether it is the one kept."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.group_near_duplicates(documents, lambda df, name: _stage(df, data_dir, name))

@@ -59,6 +59,24 @@ def r(x: Column, k: int) -> Column:
     return F.round(x, k).cast("double")
 
 
+def mean_of_rounded(x: Column) -> Column:
+    """Mean of values with few decimals, taken in DECIMAL so that ties round up."""
+    return F.avg(x.cast("decimal(24,12)"))
+
+
+def rate_change(won: Column, leads: Column, won_before: Column, leads_before: Column) -> Column:
+    """Change between two percentages, rounded half away from zero to one decimal.
+
+    The change is one fraction of whole numbers, so no tie is lost to floating point.
+    """
+    won, leads, won_before, leads_before = (
+        x.cast("decimal(12,0)") for x in (won, leads, won_before, leads_before)
+    )
+    above, below = won * leads_before - won_before * leads, leads * leads_before
+    tenths = F.call_function("div", F.abs(above) * 2000 + below, F.nullif(below * 2, F.lit(0)))
+    return F.signum(above.cast("double")) * tenths / 10
+
+
 def count_if(cond: Column) -> Column:
     return F.count_if(cond)
 

@@ -2,73 +2,27 @@
 
 Spark's exact ``percentile`` keeps a map of every distinct value of a group in
 one buffer, which does not fit for a global median over billions of distinct
-premiums. Here an exact order statistic is found by narrowing a value bracket:
-
-1. one pass counts the non-null values and takes approximate quantiles
-   (``percentile_approx``) just below and above the wanted ranks;
-2. one pass counts exactly how many values fall below and inside that
-   bracket; if the wanted ranks lie inside, the bracket is kept, otherwise it
-   is widened and tried again;
-3. once a bracket holds at most ``gather_limit`` values, those values alone
-   are sorted and the wanted ranks read off.
-
-Every pass is one distributed aggregate; only counts, bracket ends and the
-final bracket of at most ``gather_limit`` values reach the driver. Each narrowing divides the bracket by
-roughly the sketch accuracy, so a handful of passes cover any table size.
+premiums. Here rows are counted per distinct value, and the values are dealt
+into ``RANGES`` ranges by approximate quantiles. Running counts within each
+range, on top of the ranges before it, give the ranks that a value covers, and
+the one or two values at a wanted rank are read off. The same steps serve any
+number of rows; a value that fills half of a column is still one row to sort.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-GATHER_LIMIT = 200_000
+RANGES = 200
 ACCURACY = 10_000
-MAX_ROUNDS = 12
-
-
-@dataclass
-class _Target:
-    column: str
-    p: float
-    n: int = 0
-    lo_rank: int = 0
-    hi_rank: int = 0
-    lo: float | None = None  # bracket is lo <= x <= hi; None = unbounded
-    hi: float | None = None
-    below: int = 0  # values strictly under the bracket
-    inside: int = 0  # values inside the bracket
-    margin: float = 3.0 / ACCURACY
-    values: dict | None = None
-    done: bool = False
-    first_guess: list | None = None
-
-    def in_bracket(self):
-        x = F.col(self.column)
-        cond = x.isNotNull()
-        if self.lo is not None:
-            cond = cond & (x >= F.lit(self.lo))
-        if self.hi is not None:
-            cond = cond & (x <= F.lit(self.hi))
-        return cond
-
-
-def _finish(t: _Target, sorted_values: list[float]) -> None:
-    t.values = {
-        t.lo_rank: sorted_values[t.lo_rank - t.below],
-        t.hi_rank: sorted_values[t.hi_rank - t.below],
-    }
-    t.done = True
 
 
 def linear_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probabilities: list[float],
-    gather_limit: int = GATHER_LIMIT,
+    df: DataFrame, columns: list[str], probabilities: list[float]
 ) -> dict[str, dict[float, float | None]]:
     """Exact quantiles with linear interpolation at position p * (n - 1).
 
@@ -76,116 +30,40 @@ def linear_quantiles(
     gives None. ``p = 0.5`` is the median: the middle value, or the mean of
     the two middle values for an even count.
     """
-    x = df.select([F.col(c).cast("double").alias(c) for c in columns])
-    # First pass: counts, and approximate bracket ends around every wanted
-    # probability, which a large column needs next anyway.
-    margin = 3.0 / ACCURACY
-    first = x.agg(
-        *[F.count(c).alias(f"n_{c}") for c in columns],
-        *[
-            F.percentile_approx(c, [max(0.0, p - margin), min(1.0, p + margin)], ACCURACY).alias(f"q_{c}_{i}")
-            for c in columns
-            for i, p in enumerate(probabilities)
-        ],
-    ).first()
-    targets = []
+    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in columns])
+    counts = df.select(F.inline(cells)).where("x IS NOT NULL").groupBy("name", "x").agg(F.count(F.lit(1)).alias("n"))
+    cuts = [i / RANGES for i in range(1, RANGES)]
+    bounds = counts.groupBy("name").agg(F.percentile_approx("x", cuts, ACCURACY).alias("bounds"))
+    # One row per column, then at most RANGES rows per column.
+    placed = counts.join(F.broadcast(bounds), "name").select(
+        "name", "x", "n", F.size(F.filter("bounds", lambda b: b < F.col("x"))).alias("range")
+    )
+    sizes = placed.groupBy("name", "range").agg(F.sum("n").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("name").orderBy("range")) - F.col("size")
+    starts = sizes.select("name", "range", before.alias("before"), F.sum("size").over(Window.partitionBy("name")).alias("total"))
+    running = F.sum("n").over(Window.partitionBy("name", "range").orderBy("x"))
+    ranked = placed.join(F.broadcast(starts), ["name", "range"]).select(
+        "name", "x", "total", (F.col("before") + running - F.col("n")).alias("first"), (F.col("before") + running).alias("end")
+    )
+    wanted = F.lit(False)
+    for p in probabilities:
+        place = F.lit(float(p)) * (F.col("total") - 1)
+        wanted = wanted | ((F.col("first") <= F.ceil(place)) & (F.col("end") > F.floor(place)))
+    found = ranked.where(wanted).collect()  # at most two values per column and probability
+
+    out: dict[str, dict[float, float | None]] = {c: dict.fromkeys(probabilities) for c in columns}
     for c in columns:
-        n = int(first[f"n_{c}"])
-        for i, p in enumerate(probabilities):
-            pos = p * (n - 1)
-            t = _Target(c, p, n=n, inside=n)
-            t.lo_rank, t.hi_rank = int(math.floor(pos)), int(math.ceil(pos))
-            t.done = n == 0
-            t.first_guess = first[f"q_{c}_{i}"] if n > gather_limit else None
-            targets.append(t)
-
-    for _ in range(MAX_ROUNDS):
-        pending = [t for t in targets if not t.done]
-        if not pending:
-            break
-        small = [t for t in pending if t.inside <= gather_limit]
-        if small:
-            row = x.agg(
-                *[
-                    F.sort_array(F.collect_list(F.when(t.in_bracket(), F.col(t.column)))).alias(
-                        f"g{i}"
-                    )
-                    for i, t in enumerate(small)
-                ]
-            ).first()
-            for i, t in enumerate(small):
-                _finish(t, row[f"g{i}"])
-            continue
-        # Approximate bracket ends around the wanted ranks, within each bracket.
-        probes = []
-        for t in pending:
-            f_lo = (t.lo_rank - t.below) / t.inside
-            f_hi = (t.hi_rank - t.below) / t.inside
-            probes.append((max(0.0, f_lo - t.margin), min(1.0, f_hi + t.margin)))
-        guessed = all(t.first_guess is not None for t in pending)
-        if guessed:
-            approx = {f"a{i}": t.first_guess for i, t in enumerate(pending)}
-        else:
-            approx = x.agg(
-                *[
-                    F.percentile_approx(
-                        F.when(t.in_bracket(), F.col(t.column)), list(pr), ACCURACY
-                    ).alias(f"a{i}")
-                    for i, (t, pr) in enumerate(zip(pending, probes))
-                ]
-            ).first()
-        for t in pending:
-            t.first_guess = None
-        cands = []
-        for i, (t, pr) in enumerate(zip(pending, probes)):
-            qlo, qhi = approx[f"a{i}"]
-            cands.append((t, None if pr[0] == 0.0 else qlo, None if pr[1] == 1.0 else qhi))
-        exact = x.agg(
-            *[
-                e
-                for i, (t, lo, hi) in enumerate(cands)
-                for e in (
-                    F.count_if(t.in_bracket() & (F.col(t.column) < F.lit(lo)) if lo is not None else F.lit(False)).alias(f"b{i}"),
-                    F.count_if(
-                        t.in_bracket()
-                        & ((F.col(t.column) >= F.lit(lo)) if lo is not None else F.lit(True))
-                        & ((F.col(t.column) <= F.lit(hi)) if hi is not None else F.lit(True))
-                    ).alias(f"c{i}"),
-                )
-            ]
-        ).first()
-        for i, (t, lo, hi) in enumerate(cands):
-            below = t.below + int(exact[f"b{i}"])
-            inside = int(exact[f"c{i}"])
-            if below <= t.lo_rank and t.hi_rank < below + inside:
-                if lo is not None and hi is not None and lo == hi:
-                    t.values = {t.lo_rank: lo, t.hi_rank: lo}
-                    t.done = True
-                    continue
-                shrunk = inside < t.inside
-                t.lo = lo if lo is not None else t.lo
-                t.hi = hi if hi is not None else t.hi
-                t.below, t.inside = below, inside
-                if not shrunk:
-                    t.margin = t.margin / 4
-            else:
-                t.margin = min(0.5, t.margin * 4)
-    else:
-        raise RuntimeError("exact quantile search did not converge")
-
-    out: dict[str, dict[float, float | None]] = {c: {} for c in columns}
-    for t in targets:
-        if t.n == 0:
-            out[t.column][t.p] = None
-            continue
-        pos = t.p * (t.n - 1)
-        a, b = t.values[t.lo_rank], t.values[t.hi_rank]
-        frac = pos - t.lo_rank
-        out[t.column][t.p] = a if t.lo_rank == t.hi_rank else a + (b - a) * frac
+        own = [row for row in found if row["name"] == c]
+        for p in probabilities if own else []:
+            place = p * (own[0]["total"] - 1)
+            low, high = (
+                next(row["x"] for row in own if row["first"] <= rank < row["end"])
+                for rank in (math.floor(place), math.ceil(place))
+            )
+            out[c][p] = low + (high - low) * (place - math.floor(place))
     return out
 
 
-def medians(df: DataFrame, columns: list[str], gather_limit: int = GATHER_LIMIT) -> dict[str, float | None]:
+def medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values for an even count)."""
-    q = linear_quantiles(df, columns, [0.5], gather_limit=gather_limit)
-    return {c: q[c][0.5] for c in columns}
+    return {c: found[0.5] for c, found in linear_quantiles(df, columns, [0.5]).items()}

@@ -21,8 +21,10 @@ from leadflow.functions.measures import (
     is_open,
     is_won,
     max_if,
+    mean_of_rounded,
     pct,
     r,
+    rate_change,
     safe_div,
     sum_if,
 )
@@ -156,7 +158,7 @@ def agent_scorecard(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.dense_rank().over(part.orderBy(F.col("conversion_rate").desc())).alias("conversion_rank"),
         F.dense_rank().over(part.orderBy(F.col("avg_won_premium").desc_nulls_last())).alias("quality_rank"),
         F.dense_rank().over(part.orderBy(F.col("avg_won_follow_ups").asc_nulls_first())).alias("efficiency_rank"),
-        r(F.avg("conversion_rate").over(part), 1).alias("team_rate"),
+        r(mean_of_rounded(F.col("conversion_rate")).over(part), 1).alias("team_rate"),
         r(F.avg("avg_won_premium").over(part), 0).alias("team_premium"),
     )
     return ranked.select(
@@ -208,7 +210,7 @@ def city_penetration(clean: DataFrame) -> DataFrame:
         "*",
         r(safe_div(F.col("realised") * F.lit(100), F.col("potential")), 1).alias("penetration"),
         (F.col("potential") - F.col("realised")).alias("gap"),
-        r(F.avg("conversion_rate").over(everything()), 1).alias("national_rate"),
+        r(mean_of_rounded(F.col("conversion_rate")).over(everything()), 1).alias("national_rate"),
         r(F.avg("avg_premium").over(everything()), 0).alias("national_premium"),
     )
     rate_hi = F.col("conversion_rate") >= F.col("national_rate")
@@ -304,7 +306,7 @@ def monthly_cohorts(clean: DataFrame) -> DataFrame:
         r(F.col("_avg_won"), 0).alias("avg_won_premium"),
         r(safe_div(F.col("_rev") * F.lit(100), F.col("_premium")), 1).alias("penetration"),
         F.sum("_rev").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("double").alias("running_revenue"),
-        r(rate - F.lag(rate).over(order), 1).alias("change"),
+        rate_change(F.col("won"), F.col("leads"), F.lag("won").over(order), F.lag("leads").over(order)).alias("change"),
     )
 
 
@@ -329,7 +331,7 @@ def source_monthly_trend(clean: DataFrame) -> DataFrame:
         r(rate, 1).alias("conversion_rate"),
         r(F.col("_rev"), 0).alias("revenue"),
         r(pct(F.col("leads"), month_leads), 1).alias("source_share"),
-        r(rate - F.lag(rate).over(by_source), 1).alias("change"),
+        rate_change(F.col("won"), F.col("leads"), F.lag("won").over(by_source), F.lag("leads").over(by_source)).alias("change"),
     )
 
 

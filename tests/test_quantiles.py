@@ -16,13 +16,18 @@ def test_exact_quantiles_match_numpy_through_narrowing(spark, seed):
     rows = [(float(a), float(b) if i % 17 else None) for i, (a, b) in enumerate(zip(values, ints))]
     df = spark.createDataFrame(rows, "x double, y double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = linear_quantiles(df, ["x", "y"], probs, gather_limit=500)
+    got = linear_quantiles(df, ["x", "y"], probs)
     ys = np.array([r[1] for r in rows if r[1] is not None])
     for p in probs:
         assert got["x"][p] == pytest.approx(np.percentile(values, p * 100), rel=1e-12)
         assert got["y"][p] == pytest.approx(np.percentile(ys, p * 100), rel=1e-12)
 
 
+def test_median_between_two_values_that_fill_the_column(spark):
+    df = spark.range(400_000).select(F.when(F.col("id") % 2 == 0, 30.0).otherwise(40.0).alias("age"))
+    assert medians(df, ["age"])["age"] == 35.0
+
+
 def test_median_small_and_empty(spark):
     df = spark.createDataFrame([(1.0,), (4.0,), (None,), (2.0,), (10.0,)], "x double")
     assert medians(df, ["x"])["x"] == 3.0

@@ -198,3 +198,27 @@ def test_premium_outliers_match_numpy(spark, sf001):
     out = scoring.premium_outliers(clean).collect()
     assert len(out) == int(((vals < low) | (vals > high)).sum())
     assert abs(out[0]["low"] - low) < 1e-6 and abs(out[0]["high"] - high) < 1e-6
+
+
+def _leads_with_wins(leads, won, **values):
+    return [{**values, "lead_status": "Closed Won" if i < won else "Lead", "last_name": f"N{i}"} for i in range(leads)]
+
+
+def test_team_and_national_rates_round_ties_up(spark):
+    # 10.1 % and 10.2 % average to exactly 10.15 %.
+    rows = _leads_with_wins(99, 10, agent_name="A", city="Pune") + _leads_with_wins(98, 10, agent_name="B", city="Delhi")
+    clean = factory.cleaned(factory.leads(spark, rows))
+    assert sorted(r["conversion_rate"] for r in reports.agent_scorecard(clean).collect()) == [10.1, 10.2]
+    assert {r["team_rate"] for r in reports.agent_scorecard(clean).collect()} == {10.2}
+    cities = factory.by(reports.city_penetration(clean), "city")
+    assert cities["Pune"]["national_rate"] == 10.2
+    assert cities["Pune"]["market"] == "OPPORTUNITY"
+
+
+def test_monthly_change_rounds_ties_away_from_zero(spark):
+    # 7 of 100, then 187 of 2000: 7 % and 9.35 %.
+    months = [("2024-01-15", 100, 7), ("2024-02-15", 2000, 187), ("2024-03-15", 100, 7)]
+    rows = [row for day, leads, won in months for row in _leads_with_wins(leads, won, lead_date=day, agent_name=day)]
+    clean = factory.cleaned(factory.leads(spark, rows))
+    for report in (reports.monthly_cohorts, reports.source_monthly_trend):
+        assert [r["change"] for r in report(clean).orderBy("cohort").collect()] == [None, 2.4, -2.4]

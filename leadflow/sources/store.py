@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 _COMMIT_SCHEMA = T.StructType(
     [

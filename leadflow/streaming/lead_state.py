@@ -10,9 +10,9 @@ the merge of all parts applied to the base leads -- independent of how the
 feed was cut into micro-batches or in which order changes arrived. A
 replayed micro-batch rewrites its own part under the same batch id.
 
-The stage counts are kept up to date the same way: each micro-batch adds
-the change in counts of the leads it touched to the counts written by the
-batch before it, so it never recomputes the state of untouched leads.
+A micro-batch reads nothing but its own changes. The base leads join in
+when the state is asked for, so leads and changes may arrive in any order,
+and stage counts always add up to the leads there are.
 
 No watermark is set: a change counts however late it arrives, so the dedupe
 state is kept for the life of the stream (use the RocksDB state store
@@ -44,23 +44,21 @@ STATE_COLUMNS = ("lead_id", "lead_status", "follow_up_count", "premium_amount",
 
 @dataclass
 class LeadStateStream:
-    """Locations of one lead-state stream: checkpoint, summary parts, stage counts."""
+    """Locations of one lead-state stream: checkpoint and summary parts."""
 
     checkpoint: str
     summaries: PartLog
-    counts: PartLog
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "LeadStateStream":
         return cls(
             checkpoint=f"{root}/_checkpoint",
             summaries=PartLog(spark, f"{root}/summaries"),
-            counts=PartLog(spark, f"{root}/stage_counts"),
         )
 
     @classmethod
-    def for_input(cls, spark: SparkSession, data_dir: str) -> "LeadStateStream":
-        return cls.at(spark, TableStore.for_input(spark, data_dir, area="streams").location("lead_state"))
+    def for_input(cls, spark: SparkSession, data_dir: str, name: str = "lead_state") -> "LeadStateStream":
+        return cls.at(spark, TableStore.for_input(spark, data_dir, area="streams").location(name))
 
 
 def _summary_schema(spark: SparkSession):
@@ -72,49 +70,20 @@ def stage_counts(state: DataFrame) -> DataFrame:
     return state.groupBy("lead_status").agg(F.count(F.lit(1)).alias("leads"))
 
 
-def stage_delta(base: DataFrame, prior: DataFrame, current: DataFrame) -> DataFrame:
-    """Change of the per-stage lead counts caused by one micro-batch.
-
-    Only the leads the batch touches are compared: their state before it
-    (base merged with earlier summaries) counts -1, their state after it
-    counts +1. Both sides are cut to the touched leads by semi joins, so
-    the batch shuffles its own leads rather than the whole lead state.
-    """
-    touched = current.select("lead_id")
-    base_t = base.join(touched, "lead_id", "left_semi")
-    prior_t = prior.join(touched, "lead_id", "left_semi")
-    before = apply_summaries(base_t, merge_summaries(prior_t))
-    after = apply_summaries(base_t, merge_summaries(prior_t.unionByName(current)))
-    moves = before.select("lead_status", F.lit(-1).alias("_d")).unionByName(after.select("lead_status", F.lit(1).alias("_d")))
-    return moves.groupBy("lead_status").agg(F.sum("_d").alias("leads"))
-
-
-def add_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
-    """Stage counts plus a delta; stages left with no lead drop out."""
-    summed = counts.unionByName(delta).groupBy("lead_status").agg(F.sum("leads").cast("bigint").alias("leads"))
-    return summed.where(F.col("leads") != 0)
-
-
 def current_state(base: DataFrame, out: LeadStateStream) -> DataFrame:
     spark = base.sparkSession
     return apply_summaries(base, merge_summaries(out.summaries.read(_summary_schema(spark))))
 
 
-def run_lead_state_stream(
-    spark: SparkSession, base: DataFrame, changes_stream: DataFrame, out: LeadStateStream
-) -> None:
-    """Run the stream over all available changes, then stop (resumable)."""
-    known = changes_stream.join(base.select("lead_id"), "lead_id", "left_semi")
-    distinct = known.groupBy(*CHANGE_CONTENT).agg(F.min("change_id").alias("change_id"))
+def run_lead_state_stream(spark: SparkSession, changes_stream: DataFrame, out: LeadStateStream) -> None:
+    """Run the stream over all available changes, then stop (resumable).
 
-    schema = _summary_schema(spark)
+    Changes of leads that the export doesn't have yet are kept too, and apply once it has them.
+    """
+    distinct = changes_stream.groupBy(*CHANGE_CONTENT).agg(F.min("change_id").alias("change_id"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prior = out.summaries.read(schema, below=batch_id)
-        current = spark.read.parquet(out.summaries.append(summarize_changes(batch), batch_id))
-        earlier = [p for k, p in out.counts.parts() if k < batch_id]
-        counts = spark.read.parquet(earlier[-1]) if earlier else stage_counts(base)
-        out.counts.append(add_counts(counts, stage_delta(base, prior, current)), batch_id)
+        out.summaries.append(summarize_changes(batch), batch_id)
 
     query = (
         distinct.writeStream.outputMode("update")
@@ -132,23 +101,22 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.store.stage(lead_base(run.clean(keep_row_no=True)), "lead_base")
 
 
+def _streamed_state(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """State of every lead after all changes that have arrived, under a checkpoint of its own."""
+    out = LeadStateStream.for_input(spark, data_dir, name)
+    run_lead_state_stream(spark, change_feed_stream(spark, data_dir, "lead_changes.parquet"), out)
+    return current_state(_base(spark, data_dir), out)
+
+
 def stream_lead_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lead state after streaming ``lead_changes.parquet`` of ``data_dir``."""
-    base = _base(spark, data_dir)
-    out = LeadStateStream.for_input(spark, data_dir)
-    run_lead_state_stream(spark, base, change_feed_stream(spark, data_dir, "lead_changes.parquet"), out)
-    return current_state(base, out).select(*STATE_COLUMNS)
+    """Current lead state after streaming ``lead_changes.parquet``, committed as table ``lead_state``."""
+    state = _streamed_state(spark, data_dir, "lead_state").select(*STATE_COLUMNS)
+    return TableStore.for_input(spark, data_dir).write(state, "lead_state")
 
 
 def stream_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leads per current stage, as written by the latest micro-batch of the stream."""
-    base = _base(spark, data_dir)
-    out = LeadStateStream.for_input(spark, data_dir)
-    run_lead_state_stream(spark, base, change_feed_stream(spark, data_dir, "lead_changes.parquet"), out)
-    parts = out.counts.parts()
-    if not parts:
-        return stage_counts(current_state(base, out))
-    return spark.read.parquet(parts[-1][1])
+    """Leads per current stage after streaming ``lead_changes.parquet`` of ``data_dir``."""
+    return stage_counts(_streamed_state(spark, data_dir, "funnel_counts"))
 
 
 # DuckDB statements of the final stream results over ``crm_leads`` and ``lead_changes``.

@@ -10,11 +10,15 @@ from leadflow.schema import LEAD_CHANGES_SCHEMA, RAW_LEADS_SCHEMA
 def file_stream(
     spark: SparkSession, folder: str, pattern: str, schema, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files named by ``pattern`` in ``folder``, read as they arrive, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet tables named by ``pattern`` in ``folder``, read as files arrive, oldest first.
+
+    A table is a single file or a directory of files. The braces make the path
+    a pattern in any case, which is what lets a stream read a single file.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{pattern}}}")
 
 
 def change_feed_stream(spark: SparkSession, folder: str, pattern: str = "lead_changes*.parquet", files_per_trigger: int | None = None) -> DataFrame:

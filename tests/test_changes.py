@@ -152,27 +152,3 @@ def test_hot_lead_sequence_spanning_partitions(spark):
             want[(a, b)] = want.get((a, b), 0) + 1
     got_a = {k: v for k, v in got.items() if k[0] is not None}
     assert got_a == want
-
-
-def test_stage_delta_matches_recount_after_every_cut(spark):
-    from pyspark.sql import functions as F
-
-    from leadflow.streaming.lead_state import add_counts, stage_counts, stage_delta
-
-    base = _base(spark)
-    rows = factory.changes(spark, FEED)
-    distinct = changes.distinct_changes(changes.known_changes(base, rows))
-    ordered = sorted(distinct.collect(), key=lambda r: (r["change_id"],))
-    # Cut the distinct changes into three batches, the middle one a redelivery of the first.
-    cuts = [ordered[:3], ordered[:3] + ordered[3:5], ordered[5:]]
-    counts = stage_counts(base)
-    prior = None
-    for cut in cuts:
-        current = changes.summarize_changes(spark.createDataFrame(cut, distinct.schema))
-        before = prior if prior is not None else current.limit(0)
-        counts = add_counts(counts, stage_delta(base, before, current))
-        prior = current if prior is None else prior.unionByName(current)
-    want = stage_counts(changes.apply_summaries(base, changes.merge_summaries(prior)))
-    got = {r["lead_status"]: r["leads"] for r in counts.collect()}
-    assert got == {r["lead_status"]: r["leads"] for r in want.collect()}
-    assert sum(got.values()) == want.agg(F.sum("leads")).first()[0]

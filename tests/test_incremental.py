@@ -62,15 +62,15 @@ def test_lead_state_stream_with_restarts_equals_batch(spark, sf0001, scratch):
     source = os.path.join(scratch, "feed")
     out = lead_state.LeadStateStream.at(spark, os.path.join(scratch, "state"))
     _feed_folder(spark, parts, source, 2, "lead_changes")
-    lead_state.run_lead_state_stream(spark, base, change_feed_stream(spark, source, files_per_trigger=1), out)
+    lead_state.run_lead_state_stream(spark, change_feed_stream(spark, source, files_per_trigger=1), out)
     # Stopped after two files; new files arrive, and the stream resumes from its checkpoint.
     _feed_folder(spark, parts, source, 6, "lead_changes")
-    lead_state.run_lead_state_stream(spark, base, change_feed_stream(spark, source, files_per_trigger=2), out)
+    lead_state.run_lead_state_stream(spark, change_feed_stream(spark, source, files_per_trigger=2), out)
     assert len(out.summaries.parts()) >= 4
     got = lead_state.current_state(base, out)
     want = apply_lead_changes(base, feed)
     assert _same(got, want)
-    counts = spark.read.parquet(out.counts.parts()[-1][1])
+    counts = lead_state.stage_counts(got)
     assert _same(counts, want.groupBy("lead_status").agg(F.count(F.lit(1)).alias("leads")))
 
 
@@ -118,3 +118,34 @@ def test_intake_stream_keeps_first_copy_across_batches(spark, scratch):
     assert got == {"2024-01-15": (2, 20000.0, 0), "2023-05-01": (1, 10000.0, 1)}
     kept = sorted(r["row_no"] for r in out.kept.read(intake.KEPT_SCHEMA).collect())
     assert kept == [1, 10, 902, 903]
+
+
+def _as_directories(spark, source, target, tables, lead_limit=None):
+    """Copies of tables as directories of three files, as Spark writes them."""
+    for table in tables:
+        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        if lead_limit and table == "crm_leads":
+            rows = rows.where(F.col("row_no") <= lead_limit)
+        rows.repartition(3).write.mode("append").parquet(f"{target}/{table}.parquet")
+
+
+def test_streams_read_tables_stored_as_directories(spark, sf0001, scratch):
+    _as_directories(spark, sf0001, scratch, ["crm_leads", "lead_changes"])
+    assert _same(intake.stream_intake_by_day(spark, scratch), intake.stream_intake_by_day(spark, sf0001))
+    run = run_cleaning(spark, scratch)
+    want = apply_lead_changes(lead_base(run.clean(keep_row_no=True)), read_lead_changes(spark, scratch))
+    assert _same(lead_state.stream_lead_state(spark, scratch), want.select(*lead_state.STATE_COLUMNS))
+
+
+def test_changes_that_come_before_their_lead_count_once_it_arrives(spark, sf0001, scratch):
+    _as_directories(spark, sf0001, scratch, ["crm_leads", "lead_changes"], lead_limit=500)
+    lead_state.stream_lead_state(spark, scratch)
+    before = lead_state.stream_funnel_counts(spark, scratch).agg(F.sum("leads")).first()[0]
+    later = spark.read.parquet(f"{sf0001}/crm_leads.parquet").where("row_no > 500")
+    later.write.mode("append").parquet(f"{scratch}/crm_leads.parquet")
+    run = run_cleaning(spark, scratch)
+    want = apply_lead_changes(lead_base(run.clean(keep_row_no=True)), read_lead_changes(spark, scratch))
+    assert _same(lead_state.stream_lead_state(spark, scratch), want.select(*lead_state.STATE_COLUMNS))
+    counts = lead_state.stream_funnel_counts(spark, scratch)
+    assert _same(counts, lead_state.stage_counts(want))
+    assert counts.agg(F.sum("leads")).first()[0] > before

@@ -42,15 +42,3 @@ def test_intake_key_state_combines_copies_map_side(spark, sf0001):
     rows = read_leads(spark, sf0001).select(*intake.KEPT_SCHEMA.names)
     p = plan(intake.first_rows(rows))
     assert "partial_min" in p and p.index("Exchange") < p.rindex("partial_min")  # partial aggregate below the shuffle
-
-
-def test_stage_delta_shuffles_only_touched_leads(spark):
-    from tests.test_changes import FEED, _base
-    from tests import factory
-    from leadflow.operators import changes
-    from leadflow.streaming.lead_state import stage_delta
-
-    base = _base(spark)
-    current = changes.summarize_changes(changes.distinct_changes(changes.known_changes(base, factory.changes(spark, FEED))))
-    p = plan(stage_delta(base, current.limit(0), current))
-    assert "LeftSemi" in p

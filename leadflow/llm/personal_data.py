@@ -147,9 +147,9 @@ def fit_spans(
     """Fit trees and thresholds on a bounded sample of the corpus.
 
     A fifth of the proposals is held back; a kind's threshold is the lowest
-    score above which at least ``precision`` of them are confirmed. A kind with
-    fewer than 20 confirmed ones held back gets no threshold, so only its
-    strict spans count.
+    score of a confirmed one from which on at least ``precision`` of them are
+    confirmed. A kind with fewer than 20 confirmed ones held back gets no
+    threshold, so only its strict spans count.
     """
     share = min(1.0, training_documents / max(1, documents.count()))
 
@@ -172,7 +172,8 @@ def fit_spans(
         of_kind = described[held_back][:, 0] == i
         order = np.argsort(-scores[of_kind], kind="stable")
         right, ranked = answers[held_back][of_kind][order], scores[of_kind][order]
-        good = np.flatnonzero(np.cumsum(right) >= precision * np.arange(1, len(right) + 1))
+        taken = np.searchsorted(-ranked, -ranked, side="right")  # proposals that a threshold at this score takes
+        good = np.flatnonzero((right == 1) & (np.append(0, np.cumsum(right))[taken] >= precision * taken))
         if right.sum() >= 20 and len(good):
             model.thresholds[kind] = float(ranked[good[-1]])
     return model

@@ -169,7 +169,12 @@ def _better_centres(compared: DataFrame) -> DataFrame:
     without it, all members would be paired through what they have in common.
     """
     crowds = compared.groupBy("centre").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > CROWD)
-    crowded = compared.select("id", "centre", F.concat("added", "removed").alias("own")).join(crowds, "centre")
+    # One crowd can hold a third of all rows, so its members are dealt into CROWD parts. It has more
+    # members than that, so what is repeated for each part stays within the size of the members.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(CROWD - 1))).alias("part")
+    crowded = compared.select(
+        "id", "centre", F.concat("added", "removed").alias("own"), F.pmod(F.xxhash64("id"), F.lit(CROWD)).cast("int").alias("part")
+    ).join(crowds.select("*", parts), ["centre", "part"])
     common = (
         crowded.select("centre", "members", F.explode("own").alias("value"))
         .groupBy("centre", "members", "value")
@@ -177,9 +182,10 @@ def _better_centres(compared: DataFrame) -> DataFrame:
         .filter("2 * n > members")
         .groupBy("centre")
         .agg(F.collect_list("value").alias("common"))
+        .select("*", parts)
     )
     off = F.size("own") + F.size("common") - 2 * F.size(F.array_intersect("own", "common"))
-    nearer = crowded.join(common, "centre").filter(off < F.size("common"))
+    nearer = crowded.join(common, ["centre", "part"]).filter(off < F.size("common"))
     return nearer.groupBy("centre").agg(F.min(F.struct(off.alias("off"), "id"))["id"].alias("better"))
 
 

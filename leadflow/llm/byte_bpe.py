@@ -15,6 +15,7 @@ import base64
 import heapq
 import os
 from functools import cached_property, lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +116,7 @@ class _Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
-        self.find = regex.compile(PATTERN).findall
+        self.find = regex.compile(PATTERN).finditer
         self.tokens = {i: token for token, i in ranks.items()}
 
     @cached_property
@@ -134,10 +135,10 @@ class _Encoder(dict):
     def encode(self, text: str | None) -> bytes:
         if len(self) > MEMORY:
             self.clear()
-        return b"".join(map(self.__getitem__, self.find(text or "")))
+        return b"".join(map(self.__getitem__, map(itemgetter(0), self.find(text or ""))))
 
     def decode(self, packed: bytes | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+        return b"".join(map(self.tokens.__getitem__, memoryview(np.frombuffer(packed or b"", "<u4").astype("=u4"))))
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -166,7 +167,7 @@ def encode_texts(documents: DataFrame, ranks: bytes, text: str = "text", output:
 
     def encode(texts: pa.Array) -> pa.Array:
         own = encoder(shared.value)
-        return pa.array([own.encode(t) for t in texts.to_pylist()], pa.binary())
+        return pa.array([own.encode(t.as_py()) for t in texts], pa.binary())
 
     return documents.withColumn(output, F.arrow_udf(encode, "binary").asNondeterministic()(F.col(text)))
 
@@ -177,7 +178,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes, token_ids: str = "token_ids", o
 
     def decode(packed: pa.Array) -> pa.Array:
         own = encoder(shared.value)
-        return pa.array([own.decode(p) for p in packed.to_pylist()], pa.binary())
+        return pa.array([own.decode(p.as_py()) for p in packed], pa.binary())
 
     return encoded.withColumn(output, F.arrow_udf(decode, "binary").asNondeterministic()(F.col(token_ids)))
 

@@ -5,9 +5,9 @@ whose eleven-column key was not seen in an earlier batch (or earlier in the
 same batch by row_no), and appends them as a committed part of the table.
 The part's commit record is also the progress mark: a run that stops before
 committing leaves nothing visible, and the next run redoes those batches;
-a run after the last batch finds nothing to do. A backlog is taken in
-chunks of ``batches_per_commit`` batches; keep-first across a chunk equals
-batch-by-batch processing because rows are ordered by batch, then row_no.
+a run after the last batch finds nothing to do. Every batch has a part and a
+record of its own. A backlog is still de-duplicated in one pass: rows are
+ordered by batch, then row_no, so the result equals taking batch by batch.
 """
 
 from __future__ import annotations
@@ -29,10 +29,16 @@ def _batch_key(ts: F.Column) -> F.Column:
 
 
 def new_rows(batch_rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """Rows of the batches whose key is new: first within them, absent from ``seen``."""
+    """Rows of the batches whose key is new: first within them, absent from ``seen``.
+
+    Of the history only rows that share a key's hash with the batches take part
+    in the full comparison, so a small batch doesn't move the whole history.
+    """
     first = Window.partitionBy(*DEDUPE_KEY).orderBy(F.col("exported_at").asc(), F.col("row_no").asc())
     firsts = batch_rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
-    keys = seen.select(*[F.col(c).alias(f"_s_{c}") for c in DEDUPE_KEY])
+    key_hash = F.xxhash64(*DEDUPE_KEY).alias("_hash")
+    met = seen.select(*DEDUPE_KEY, key_hash).join(batch_rows.select(key_hash).distinct(), "_hash", "left_semi")
+    keys = met.select(*[F.col(c).alias(f"_s_{c}") for c in DEDUPE_KEY])
     cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in DEDUPE_KEY]
     return firsts.join(keys, cond, "left_anti")
 
@@ -45,7 +51,6 @@ def run_ingest(
     spark: SparkSession,
     data_dir: str,
     log: PartLog | None = None,
-    batches_per_commit: int = 52,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Ingest pending batches; ``max_batches`` stops early (to resume later)."""
@@ -58,13 +63,10 @@ def run_ingest(
     batches = [r["b"] for r in pending.orderBy("b").collect()]
     if max_batches is not None:
         batches = batches[:max_batches]
-    for i in range(0, len(batches), batches_per_commit):
-        chunk = batches[i : i + batches_per_commit]
-        lo, hi = chunk[0], chunk[-1]
+    if batches:
         key = _batch_key(F.col("exported_at"))
-        rows = export.where((key >= lo) & (key <= hi))
-        seen = log.read(INGEST_SCHEMA)
-        log.append(new_rows(rows, seen), hi)
+        rows = export.where(key.between(batches[0], batches[-1]))
+        log.append_each(new_rows(rows, log.read(INGEST_SCHEMA)), key, batches)
     return log.read(INGEST_SCHEMA)
 
 

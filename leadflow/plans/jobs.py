@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import approx, changes, deals, explore, learning, reports, scoring, validation
 from leadflow.functions.text import is_bad_date_text
 from leadflow.operators.cleaning import date_quarantine, impute_leads, null_counts
-from leadflow.plans.cleaned import cleaned_leads, run_cleaning
+from leadflow.plans.cleaned import cleaned_leads, lead_outcomes, run_cleaning
 from leadflow.schema import DEDUPED_COLUMNS
 from leadflow.sources.export import read_deals, read_lead_changes, read_leads
 from leadflow.sources.store import TableStore
@@ -80,11 +80,11 @@ def clean_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- exploration
 def conversion_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.conversion_overall(cleaned_leads(spark, data_dir))
+    return explore.conversion_overall(lead_outcomes(spark, data_dir))
 
 
 def conversion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.conversion_by_source(cleaned_leads(spark, data_dir))
+    return explore.conversion_by_source(lead_outcomes(spark, data_dir))
 
 
 def conversion_by_age_bin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,31 +92,31 @@ def conversion_by_age_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.funnel_counts(cleaned_leads(spark, data_dir))
+    return explore.funnel_counts(lead_outcomes(spark, data_dir))
 
 
 def followup_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.followup_status_pivot(cleaned_leads(spark, data_dir))
+    return explore.followup_status_pivot(lead_outcomes(spark, data_dir))
 
 
 def conversion_by_followup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.conversion_by_followup(cleaned_leads(spark, data_dir))
+    return explore.conversion_by_followup(lead_outcomes(spark, data_dir))
 
 
 def agent_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.agent_status_pivot(cleaned_leads(spark, data_dir))
+    return explore.agent_status_pivot(lead_outcomes(spark, data_dir))
 
 
 def agent_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.agent_wins(cleaned_leads(spark, data_dir))
+    return explore.agent_wins(lead_outcomes(spark, data_dir))
 
 
 def conversion_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.conversion_by_agent(cleaned_leads(spark, data_dir))
+    return explore.conversion_by_agent(lead_outcomes(spark, data_dir))
 
 
 def conversion_by_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.conversion_by_month_of_year(cleaned_leads(spark, data_dir))
+    return explore.conversion_by_month_of_year(lead_outcomes(spark, data_dir))
 
 
 # ------------------------------------------------------------------- reports
@@ -206,7 +206,7 @@ def overdue_open_leads(spark: SparkSession, data_dir: str, max_follow_ups: int =
 
 
 def heavy_followup_share(spark: SparkSession, data_dir: str, warn_pct: float = 15.0) -> DataFrame:
-    return scoring.heavy_followup_share(cleaned_leads(spark, data_dir), warn_pct)
+    return scoring.heavy_followup_share(lead_outcomes(spark, data_dir), warn_pct)
 
 
 def golden_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- change feed
 def _change_inputs(spark: SparkSession, data_dir: str):
     run = run_cleaning(spark, data_dir)
-    base = changes.lead_base(run.clean(keep_row_no=True))
+    base = run.store.stage(changes.lead_base(run.clean(keep_row_no=True)), "lead_base")
     return run, base, read_lead_changes(spark, data_dir)
 
 
@@ -282,8 +282,8 @@ def agent_open_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, base, feed = _change_inputs(spark, data_dir)
-    return changes.stage_transition_counts(base, feed)
+    base = changes.lead_base(lead_outcomes(spark, data_dir))
+    return changes.stage_transition_counts(base, read_lead_changes(spark, data_dir))
 
 
 def negotiation_ageing(spark: SparkSession, data_dir: str, as_of: str | None = None, days: int = 15) -> DataFrame:

@@ -19,7 +19,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,7 +156,7 @@ class PartLog:
         except AnalysisException:
             return None
 
-    def parts(self) -> list[tuple[int, str]]:
+    def parts(self) -> list[tuple[int, str | None]]:
         """(key, path) of the latest commit of every key, in key order.
 
         One small record per committed part (per stream batch or per ingest
@@ -182,9 +182,23 @@ class PartLog:
         record.coalesce(1).write.mode("append").json(f"{self.base}/_parts")
         return path
 
+    def append_each(self, df: DataFrame, key: Column, keys: list[int]) -> None:
+        """Write the rows of many parts in one pass, then commit a part for each of ``keys``.
+
+        ``key`` tells the part of a row. A part without rows is committed too.
+        """
+        path = f"{self.base}/parts-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        # Balanced by size, so that a large part is written by several tasks.
+        df.withColumn("_part", key).hint("rebalance", "_part").write.partitionBy("_part").mode("errorifexists").parquet(path)
+        schema = T.StructType([*df.schema.fields, T.StructField("_part", T.LongType())])
+        filled = {r[0] for r in self.spark.read.schema(schema).parquet(path).select("_part").distinct().collect()}
+        now = time.time_ns()
+        records = [(k, f"{path}/_part={k}" if k in filled else None, now) for k in keys]
+        self.spark.createDataFrame(records, _PART_SCHEMA).coalesce(1).write.mode("append").json(f"{self.base}/_parts")
+
     def read(self, schema: T.StructType, below: int | None = None) -> DataFrame:
         """Union of the committed parts (only keys under ``below`` when given)."""
-        paths = [p for k, p in self.parts() if below is None or k < below]
+        paths = [p for k, p in self.parts() if p and (below is None or k < below)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

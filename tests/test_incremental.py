@@ -20,13 +20,15 @@ def _same(a, b):
 
 def test_ingest_stop_resume_equals_dedupe(spark, sf0001, scratch):
     log = PartLog(spark, os.path.join(scratch, "ingest"))
-    first = ingest.run_ingest(spark, sf0001, log=log, batches_per_commit=5, max_batches=12)
+    first = ingest.run_ingest(spark, sf0001, log=log, max_batches=12)
     assert first.count() > 0
-    again = ingest.run_ingest(spark, sf0001, log=log, batches_per_commit=5, max_batches=12)
-    final = ingest.run_ingest(spark, sf0001, log=log, batches_per_commit=7)
+    again = ingest.run_ingest(spark, sf0001, log=log, max_batches=1)
+    final = ingest.run_ingest(spark, sf0001, log=log)
     rerun = ingest.run_ingest(spark, sf0001, log=log)
     assert again.count() > first.count()
-    one_shot = ingest.run_ingest(spark, sf0001, log=PartLog(spark, os.path.join(scratch, "one")), batches_per_commit=1000)
+    batches = read_leads(spark, sf0001).select(F.unix_micros("exported_at")).distinct().collect()
+    assert [key for key, _ in log.parts()] == sorted(r[0] for r in batches)  # one commit for each batch
+    one_shot = ingest.run_ingest(spark, sf0001, log=PartLog(spark, os.path.join(scratch, "one")))
     assert _same(final, one_shot) and _same(rerun, final)
     from leadflow.operators.cleaning import dedupe_leads
 

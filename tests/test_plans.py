@@ -42,3 +42,14 @@ def test_intake_key_state_combines_copies_map_side(spark, sf0001):
     rows = read_leads(spark, sf0001).select(*intake.KEPT_SCHEMA.names)
     p = plan(intake.first_rows(rows))
     assert "partial_min" in p and p.index("Exchange") < p.rindex("partial_min")  # partial aggregate below the shuffle
+
+
+def test_stage_reports_search_no_median_and_read_few_columns(spark, sf0001, monkeypatch):
+    from leadflow.functions import quantiles
+    from leadflow.operators import cleaning as steps
+    from leadflow.plans import jobs
+
+    monkeypatch.setattr(steps, "medians", lambda *_: 1 / 0)
+    monkeypatch.setattr(quantiles, "linear_quantiles", lambda *_: 1 / 0)
+    assert jobs.funnel_counts(spark, sf0001).count() > 0
+    assert jobs.approx_median_impute(spark, sf0001).count() > 0

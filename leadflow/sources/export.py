@@ -7,13 +7,35 @@ push down the filters the later plan asks for.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadflow.schema import DEALS_SCHEMA, LEAD_CHANGES_SCHEMA, RAW_LEADS_SCHEMA
 
-# Text the CRM writes into empty CSV cells; read as null.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
+# Cells that mean "no value" in the CRM's exports.
+CSV_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+# Headers of the CRM's wide export and the columns they hold. A file must have all of these.
+CRM_HEADERS = {
+    "Lead ID": "lead_id",
+    "Last Name": "last_name",
+    "Lead Source": "lead_source",
+    "Lead Status": "lead_status",
+    "Address - City": "city",
+    "Age": "age",
+    "Gender": "gender",
+    "Policy Type": "policy_type",
+    "Premium Amount": "premium_amount",
+    "Follow Up Count": "follow_up_count",
+    "Agent Name": "agent_name",
+    "Lead Date": "lead_date",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,50 +57,62 @@ def read_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DEALS_SCHEMA).parquet(table_path(data_dir, "deals"))
 
 
-def _csv_schema(schema: T.StructType) -> T.StructType:
-    # CSV carries no arrays; tags travel as one text cell joined by '|'.
-    fields = []
-    for f in schema.fields:
-        dtype = T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType
-        fields.append(T.StructField(f.name, dtype, True))
-    return T.StructType(fields)
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under a path, those with the same first line together."""
+    lines = spark.read.text(path).select(
+        "value", F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    files = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [row["files"] for row in files.collect()]  # names of files, no rows of them
 
 
-def read_leads_csv(spark: SparkSession, path: str, null_token: str = "NA") -> DataFrame:
-    """Read a lead export written as CSV with a header row.
+def read_leads_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
+    """Read lead exports written as CSV files with a header row.
 
-    Headers may carry spaces around names; they are matched to the fixed
-    schema by position, so the header text itself is ignored. Spaces inside
-    cells are kept: padded names are part of the raw data. Cells may hold
-    quoted text with commas and newlines (``multiLine``). ``null_token`` and
-    empty cells become null. ``tags`` is split back into an array.
-    """
-    from pyspark.sql import functions as F
+    Columns are found by their header, either the CRM's (``Address - City``)
+    or the column's own name (``city``); spaces around a header don't count.
+    Their order may differ from file to file, further columns are ignored, and
+    an optional column that a file lacks is null. A file without one of the
+    columns in ``CRM_HEADERS`` is refused.
 
-    df = (
-        spark.read.schema(_csv_schema(RAW_LEADS_SCHEMA))
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("nullValue", null_token)
-        .option("emptyValue", None)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    return df.withColumn(
-        "tags",
-        F.when(F.col("tags").isNull(), F.lit(None))
-        .otherwise(F.split(F.col("tags"), r"\|"))
-        .cast(T.ArrayType(T.StringType(), True)),
-    )
+    Text stays exact, with its spaces, quotes, commas and line breaks. Cells
+    that are one of ``null_tokens`` become null. ``tags`` is split at ``|``.
+    """
+    parts = []
+    for files in _files_by_header(spark, path):
+        cells = (
+            spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "FAILFAST")
+            .csv(files)
+        )
+        headers = [header.strip() for header in cells.columns]
+        places = {CRM_HEADERS.get(header, header): i for i, header in enumerate(headers)}
+        missing = [header for header, column in CRM_HEADERS.items() if column not in places]
+        if missing:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        cells = cells.toDF(*[f"_{i}" for i in range(len(headers))])
+        columns = []
+        for field in RAW_LEADS_SCHEMA:
+            cell = F.col(f"_{places[field.name]}") if field.name in places else F.lit(None).cast("string")
+            cell = F.when(~cell.isin(*null_tokens), cell)
+            cell = F.split(cell, r"\|") if isinstance(field.dataType, T.ArrayType) else cell
+            columns.append(cell.cast(field.dataType).alias(field.name))
+        parts.append(cells.select(*columns))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], _nullable(RAW_LEADS_SCHEMA))
+
+
+def _nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(field.name, field.dataType) for field in schema])
 
 
 def write_leads_csv(df: DataFrame, path: str, null_token: str = "NA") -> None:
     """Write lead rows as CSV with a header; arrays are joined with '|'."""
-    from pyspark.sql import functions as F
-
     out = df
     for f in df.schema.fields:
         if isinstance(f.dataType, T.ArrayType):

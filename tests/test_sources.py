@@ -1,6 +1,8 @@
 import os
 
-from leadflow.sources.export import read_leads_csv, write_leads_csv
+import pytest
+
+from leadflow.sources.export import CRM_HEADERS, read_leads_csv, write_leads_csv
 from tests import factory
 
 
@@ -28,3 +30,24 @@ def test_csv_null_token_and_header(spark, scratch):
     row = read_leads_csv(spark, path).collect()[0]
     assert row["first_name"] is None and row["city"] is None and row["age"] is None and row["email"] is None
     assert row["follow_up_count"] == 3.0 and row["tags"] is None
+
+
+def test_csv_columns_are_found_by_header(spark, scratch):
+    # Made-up exports in two column orders, with a column nobody asked for.
+    headers = list(CRM_HEADERS)
+    cells = ["LD1", "Rao", "NULL", "Lead", " Pune, West", "41", "M", "n/a", "1000.5", "", "Agent A", "2024-01-02"]
+    for name, order in (("a.csv", 1), ("b.csv", -1)):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(",".join([*headers[::order], "Fax"]) + "\n")
+            f.write(",".join(f'"{c}"' for c in [*cells[::order], "none"]) + "\n")
+    rows = read_leads_csv(spark, scratch).collect()
+    assert len(rows) == 2 and rows[0] == rows[1]
+    assert (rows[0].city, rows[0].age, rows[0].premium_amount, rows[0].last_name) == (" Pune, West", 41.0, 1000.5, "Rao")
+    assert rows[0].lead_source is None and rows[0].policy_type is None and rows[0].follow_up_count is None
+
+
+def test_csv_without_a_needed_header_is_refused(spark, scratch):
+    with open(os.path.join(scratch, "bad.csv"), "w") as f:
+        f.write("Lead ID,Last Name\nLD1,Rao\n")
+    with pytest.raises(ValueError, match="Address - City"):
+        read_leads_csv(spark, scratch)

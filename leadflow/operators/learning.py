@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.measures import is_lost, is_open, is_won
-from leadflow.operators.reports import holds
-from leadflow.operators.scoring import winner_profile
+from leadflow.operators.scoring import winner_profile, winner_traits
 
 # Names of the five winner-profile tests, in score order.
 PROFILE_FEATURES = ("source", "policy", "follow_up", "age", "premium")
@@ -39,15 +38,8 @@ def split_by_date(clean: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 def profile_tests(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """The five 0/1 winner-profile tests as columns ``test_<feature>``."""
     j = rows.crossJoin(F.broadcast(profile))
-    tests = [
-        F.col("lead_source") == F.col("top_source"),
-        F.col("policy_type") == F.col("top_policy"),
-        F.col("follow_up_count").between(F.col("fu_min"), F.col("fu_max")),
-        F.col("age").between(F.col("age_min"), F.col("age_max")),
-        F.col("premium_amount") >= F.col("avg_won_premium"),
-    ]
     return j.select(
-        *rows.columns, *[holds(t).cast("double").alias(f"test_{n}") for t, n in zip(tests, PROFILE_FEATURES)]
+        *rows.columns, *[t.cast("double").alias(f"test_{n}") for t, n in zip(winner_traits(), PROFILE_FEATURES)]
     )
 
 
@@ -70,11 +62,13 @@ def weights_frame(spark, model) -> DataFrame:
 
 
 def lead_model_pipeline() -> Pipeline:
-    """Indexers and one-hot encoders for categories, scaled numbers, logistic regression."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL
-    ]
+    """An indexer and one-hot encoders for categories, scaled numbers, logistic regression."""
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL),
+        outputCols=[f"{c}_idx" for c in CATEGORICAL],
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -84,7 +78,7 @@ def lead_model_pipeline() -> Pipeline:
         inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["numbers_scaled"], outputCol="features"
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, numbers, scaler, features, lr])
+    return Pipeline(stages=[indexer, encoder, numbers, scaler, features, lr])
 
 
 def model_inputs(rows: DataFrame) -> DataFrame:

@@ -80,9 +80,8 @@ def winner_profile(clean: DataFrame) -> DataFrame:
     )
 
 
-def score_against(leads: DataFrame, profile: DataFrame) -> DataFrame:
-    """Five 0/1 trait tests against the one-row profile, their sum and a Y/N string."""
-    joined = leads.crossJoin(F.broadcast(profile))
+def winner_traits() -> list[F.Column]:
+    """Whether a lead shares each of the five traits of the winner profile joined to it."""
     tests = [
         F.col("lead_source") == F.col("top_source"),
         F.col("policy_type") == F.col("top_policy"),
@@ -90,7 +89,13 @@ def score_against(leads: DataFrame, profile: DataFrame) -> DataFrame:
         F.col("age").between(F.col("age_min"), F.col("age_max")),
         F.col("premium_amount") >= F.col("avg_won_premium"),
     ]
-    passed = [holds(t) for t in tests]
+    return [holds(t) for t in tests]
+
+
+def score_against(leads: DataFrame, profile: DataFrame) -> DataFrame:
+    """Five 0/1 trait tests against the one-row profile, their sum and a Y/N string."""
+    joined = leads.crossJoin(F.broadcast(profile))
+    passed = winner_traits()
     score = sum((p.cast("int") for p in passed[1:]), passed[0].cast("int"))
     criteria = F.concat(*[F.when(p, "Y").otherwise("N") for p in passed])
     return joined.select(
@@ -142,11 +147,12 @@ def lead_priority(scores: DataFrame) -> DataFrame:
     return with_positions(tiered, priority_order())
 
 
-def top_open_leads_per_agent(priority: DataFrame, k: int = 20) -> DataFrame:
-    """Each agent's ``k`` best-placed leads (a per-agent top-k, limited before the shuffle)."""
-    w = Window.partitionBy("agent_name").orderBy(F.col("position").asc())
+def top_open_leads_per_agent(scores: DataFrame, k: int = 20) -> DataFrame:
+    """Each agent's ``k`` best scored open leads in work-list order (limited before the shuffle)."""
+    w = Window.partitionBy("agent_name").orderBy(*priority_order())
     return (
-        priority.where(F.col("agent_name").isNotNull())
+        scores.where(F.col("agent_name").isNotNull())
+        .withColumn("tier", tier_of())
         .withColumn("rank_in_agent", F.row_number().over(w))
         .where(F.col("rank_in_agent") <= k)
         .select("agent_name", "rank_in_agent", "lead_id", "tier", "score", "premium_amount")

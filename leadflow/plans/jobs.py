@@ -190,7 +190,7 @@ def lead_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_open_leads_per_agent(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return scoring.top_open_leads_per_agent(lead_priority(spark, data_dir), k=k)
+    return scoring.top_open_leads_per_agent(active_lead_scores(spark, data_dir), k=k)
 
 
 def lead_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ addresses, numbers in looser formats. Boosted trees score a proposal by its
 format and its surroundings. They learn from the corpus itself: a proposal
 inside a strictly confirmed span is a yes, any other a no, and no feature shows
 the marks that only the strict patterns need. A threshold for each kind is set
-on held-back proposals so that those above it are right at a given rate.
+on the proposals of all documents so that those above it are right at a given rate.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,7 @@ from leadflow.llm.boosting import BoostedTrees, fit_trees
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Documents and proposals that the trees are fitted on at most.
-TRAINING_DOCUMENTS = 20_000
+# Proposals that the trees are fitted on, about.
 TRAINING_PROPOSALS = 50_000
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -122,10 +122,10 @@ def features(text: str, span: Span) -> list[float]:
 
 @dataclass
 class SpanModel:
-    """Trees and the score from which on a proposal of each kind is taken."""
+    """Trees and the grade from which on a proposal of each kind is taken."""
 
     trees: BoostedTrees
-    thresholds: dict[str, float]
+    thresholds: dict[str, int]
 
 
 def _overlaps(span: Span, others: list[Span]) -> bool:
@@ -136,22 +136,37 @@ def _confirmed(span: Span, strict: list[Span]) -> bool:
     return any(kind == span[0] and start <= span[1] and span[2] <= end for kind, start, end in strict)
 
 
+def _grades(scores: np.ndarray) -> np.ndarray:
+    """Scores in steps of a twentieth in log odds, so that few counts describe all of them."""
+    scores = np.clip(scores, 1e-9, 1 - 1e-9)
+    return np.floor(20 * np.log(scores / (1 - scores))).astype(int)
+
+
+def _threshold(counts: dict[int, list[int]], precision: float) -> int | None:
+    """Lowest grade with a yes from which on ``precision`` are yes; ``counts`` has noes and yeses by grade."""
+    noes = yeses = 0
+    lowest = None
+    for grade in sorted(counts, reverse=True):
+        noes, yeses = noes + counts[grade][0], yeses + counts[grade][1]
+        if counts[grade][1] and yeses >= precision * (noes + yeses):
+            lowest = grade
+    return lowest
+
+
 def fit_spans(
     documents: DataFrame,
     key: str = "doc_id",
     text: str = "text",
     precision: float = 0.98,
-    training_documents: int = TRAINING_DOCUMENTS,
     training_proposals: int = TRAINING_PROPOSALS,
 ) -> SpanModel:
-    """Fit trees and thresholds on a bounded sample of the corpus.
+    """Fit trees on a bounded sample of proposals, and thresholds on those of all documents.
 
-    A fifth of the proposals is held back; a kind's threshold is the lowest
-    score of a confirmed one from which on at least ``precision`` of them are
-    confirmed. A kind with fewer than 20 confirmed ones held back gets no
-    threshold, so only its strict spans count.
+    The sample has an equal share for the yeses and the noes of each kind, so a
+    rare kind is learned beside a frequent one. A kind's threshold is the lowest
+    grade of a yes from which on at least ``precision`` of all its proposals
+    are yeses. A kind without any yes gets no threshold.
     """
-    share = min(1.0, training_documents / max(1, documents.count()))
 
     def describe(texts: pa.Array) -> pa.Array:
         out = []
@@ -160,23 +175,36 @@ def fit_spans(
             out.append([[float(_confirmed(s, strict)), *features(t, s)] for s in proposals(t or "")])
         return pa.array(out, pa.list_(pa.list_(pa.float64())))
 
-    drawn = documents.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-    described = drawn.select(F.explode(F.arrow_udf(describe, "array<array<double>>")(text)).alias("row"))
-    rows = described.limit(training_proposals).toArrow().column(0).to_pylist()
-    rows = np.array(sorted(rows), float).reshape(len(rows), -1 if rows else 2)
-    held_back = np.arange(len(rows)) % 5 == 0
-    answers, described = rows[:, 0], rows[:, 1:]
-    model = SpanModel(fit_trees(described[~held_back], answers[~held_back], trees=40), {})
-    scores = model.trees.predict(described[held_back])
-    for i, kind in enumerate(KINDS):
-        of_kind = described[held_back][:, 0] == i
-        order = np.argsort(-scores[of_kind], kind="stable")
-        right, ranked = answers[held_back][of_kind][order], scores[of_kind][order]
-        taken = np.searchsorted(-ranked, -ranked, side="right")  # proposals that a threshold at this score takes
-        good = np.flatnonzero((right == 1) & (np.append(0, np.cumsum(right))[taken] >= precision * taken))
-        if right.sum() >= 20 and len(good):
-            model.thresholds[kind] = float(ranked[good[-1]])
-    return model
+    found = F.arrow_udf(describe, "array<array<double>>")(text)
+    described = documents.select(key, F.posexplode(found).alias("place", "row")).select(
+        F.col("row")[1].cast("int").alias("kind"),
+        F.col("row")[0].cast("int").alias("answer"),
+        F.pmod(F.xxhash64(key, "place"), F.lit(1_000_000)).alias("draw"),
+        "row",
+    )
+    described = described.persist(StorageLevel.DISK_ONLY)
+    try:
+        sizes = described.groupBy("kind", "answer").count().collect()
+        most = training_proposals / (2 * len(KINDS))
+        drawn = F.lit(False)
+        for kind, answer, n in sizes:
+            drawn |= (F.col("kind") == kind) & (F.col("answer") == answer) & (F.col("draw") < int(1_000_000 * min(1.0, most / n)))
+        rows = described.filter(drawn).select("row").toArrow().column(0).to_pylist()
+        rows = np.array(sorted(rows), float).reshape(len(rows), -1 if rows else 2)
+        model = SpanModel(fit_trees(rows[:, 1:], rows[:, 0], trees=40), {})
+
+        def grade(rows: pa.Array) -> pa.Array:
+            whole = np.array(rows.to_pylist(), float).reshape(len(rows), -1 if len(rows) else 2)
+            return pa.array(_grades(model.trees.predict(whole[:, 1:])), pa.int32())
+
+        graded = described.select("kind", "answer", F.arrow_udf(grade, "int")("row").alias("grade"))
+        counts: dict[int, dict[int, list[int]]] = {}
+        for kind, answer, at, n in graded.groupBy("kind", "answer", "grade").count().collect():
+            counts.setdefault(kind, {}).setdefault(at, [0, 0])[answer] += n
+    finally:
+        described.unpersist()
+    found = {KINDS[kind]: _threshold(of_kind, precision) for kind, of_kind in sorted(counts.items())}
+    return SpanModel(model.trees, {kind: grade for kind, grade in found.items() if grade is not None})
 
 
 def select_spans(texts: list[str | None], model: SpanModel | None) -> list[list[Span]]:
@@ -191,7 +219,7 @@ def select_spans(texts: list[str | None], model: SpanModel | None) -> list[list[
         if s[0] in model.thresholds and not _overlaps(s, found[i])
     ]
     if open_ones:
-        scores = model.trees.predict(np.array([features(texts[i], s) for i, s in open_ones], float))
+        scores = _grades(model.trees.predict(np.array([features(texts[i], s) for i, s in open_ones], float)))
         for score, (i, span) in sorted(zip(scores.tolist(), open_ones), reverse=True):
             if score >= model.thresholds[span[0]] and not _overlaps(span, found[i]):
                 found[i].append(span)

@@ -165,3 +165,12 @@ def test_learned_spans_add_looser_formats_and_redaction_marks_them(spark):
     assert re.fullmatch(r"call \[PHONE\] or order \d{9} now", rows[0].text)
     assert [rows[601 + i].text for i in range(len(ODD))] == ODD
     assert personal_data.fit_spans(documents.limit(0)).thresholds == {}
+
+
+def test_a_rare_kind_gets_a_threshold_beside_a_frequent_one(spark):
+    # Invented numbers: eight phone numbers among thousands of addresses.
+    addresses = [" ".join(f"10.{i % 200}.{j}.7" for j in range(20)) for i in range(300)]
+    phones = [f"call +1 ({200 + i}) 555-12{i}4 now" for i in range(8)]
+    model = personal_data.fit_spans(_documents(spark, addresses + phones), training_proposals=800)
+    loose = "call 1 (222) 555-1234 now"
+    assert personal_data.redact(loose, personal_data.select_spans([loose], model)[0]) == "call [PHONE] now"

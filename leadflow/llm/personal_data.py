@@ -4,9 +4,11 @@ Strict patterns with checks (number ranges, Luhn digits) find spans that always
 count. High-recall generators propose more, overlapping spans: spelled-out
 addresses, numbers in looser formats. Boosted trees score a proposal by its
 format and its surroundings. They learn from the corpus itself: a proposal
-inside a strictly confirmed span is a yes, any other a no, and no feature shows
-the marks that only the strict patterns need. A threshold for each kind is set
-on the proposals of all documents so that those above it are right at a given rate.
+inside a strictly confirmed span is a yes, and one that a check rules out (a
+date, an order number, wrong Luhn digits) is a no. All others are what is looked
+for, so they teach nothing. No feature shows the marks that only the strict
+patterns need. A threshold for each kind is set on the yeses and noes of all
+documents so that those above it are right at a given rate.
 """
 
 from __future__ import annotations
@@ -41,6 +43,22 @@ _SPELLED = re.compile(
     r"(?<!\w)[\w.%+-]{1,64}\s?(?:@|[(\[]at[)\]])\s?[\w-]{1,63}(?:\s?(?:\.|[(\[]dot[)\]])\s?[\w-]{1,63}){1,8}", re.I
 )
 _NUMBER = re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9])+")
+_AT_MARK = re.compile(r"@|[(\[]at[)\]]", re.I)
+_SPELLED_MARKS = [(re.compile(r"\s?(?:@|[(\[]at[)\]])\s?", re.I), "@"), (re.compile(r"\s?(?:\.|[(\[]dot[)\]])\s?", re.I), ".")]
+
+# What a number is when it's no personal data.
+_DATE = re.compile(
+    r"(?:19|20)[0-9]{2}([-. ])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])(?![0-9])"
+    r"|(?:0?[1-9]|[12][0-9]|3[01])([-. ])(?:0?[1-9]|[12][0-9]|3[01])\2(?:19|20)[0-9]{2}(?![0-9])"
+)
+_YEARS = re.compile(r"(?:19|20)[0-9]{2}(?:[ -]{1,3}(?:19|20)[0-9]{2})+")
+_AMOUNT = re.compile(r"[0-9]+\.[0-9]+|[1-9][0-9]{0,2}(?:\.[0-9]{3})+")
+_NUMBERED = re.compile(
+    r"(?:\b(?:order|invoice|ticket|item|article|version|isbn|issn|ref|reference|bestellung|rechnung|commande|facture|pedido|factura)"
+    r"(?: (?:no|nr|number|id))?[.:]?|#) ?$",
+    re.I,
+)
+_CODE_BEFORE, _CODE_AFTER = re.compile(r"[0-9][A-Za-z_]+$"), re.compile(r"[A-Za-z_]")
 _HINTS = re.compile(r"mail|phone|tel|call|fax|card|visa|ip|host|contact", re.I)
 
 Span = tuple[str, int, int]
@@ -88,7 +106,7 @@ def strict_spans(text: str) -> list[Span]:
 
 def proposals(text: str) -> list[Span]:
     """Spans that might be personal data; one place can be proposed for several kinds."""
-    found = [("email", m.start(), m.end()) for m in _SPELLED.finditer(text)] if "@" in text or "at" in text else []
+    found = [("email", m.start(), m.end()) for m in _SPELLED.finditer(text)] if _AT_MARK.search(text) else []
     for m in _NUMBER.finditer(text):
         n = len(_digits(m[0]))
         kinds = [("ip", m[0].count(".") == 3 and n <= 12), ("card", 12 <= n <= 19), ("phone", 7 <= n <= 15)]
@@ -96,10 +114,40 @@ def proposals(text: str) -> list[Span]:
     return found
 
 
+def _plain_address(spelled: str) -> str:
+    for mark, plain in _SPELLED_MARKS:
+        spelled = mark.sub(plain, spelled)
+    return spelled
+
+
+def ruled_out(text: str, span: Span) -> bool:
+    """Whether a check shows that a proposal isn't personal data of its kind."""
+    kind, start, end = span
+    inside = text[start:end]
+    if kind == "email":
+        last = _plain_address(inside).rsplit(".", 1)[-1]
+        return len(last) < 2 or last.isdigit()
+    if kind == "card":
+        return not luhn(_digits(inside))
+    if kind == "ip":
+        return " " in inside or any(int(part) > 255 for part in re.findall("[0-9]+", inside))
+    before = text[max(0, start - 30) : start]
+    return bool(
+        _DATE.match(inside)
+        or _YEARS.fullmatch(inside)
+        or _AMOUNT.fullmatch(inside)
+        or _NUMBERED.search(before)
+        or _CODE_BEFORE.search(before)
+        or _CODE_AFTER.match(text, end)
+    )
+
+
 def features(text: str, span: Span) -> list[float]:
-    """Format and surroundings of a proposal, without a leading plus sign."""
+    """Format and surroundings of a proposal, without a leading plus sign and with addresses in their plain form."""
     kind, start, end = span
     inside, before = text[start:end], text[max(0, start - 30) : start]
+    if kind == "email":
+        inside = _plain_address(inside)
     digits = _digits(inside)
     groups = re.findall("[0-9]+", inside) or [""]
     return [
@@ -143,16 +191,27 @@ def _grades(scores: np.ndarray) -> np.ndarray:
 
 
 def _threshold(counts: dict[int, list[int]], precision: float) -> int | None:
-    """Lowest grade with a yes from which on ``precision`` are yes; ``counts`` has noes and yeses by grade."""
-    noes = yeses = 0
+    """Lowest grade with a yes from which on ``precision`` are yes; ``counts`` has noes and yeses by grade.
+
+    A step down must add more yeses than noes, so a stray yes among the noes doesn't let those in.
+    """
+    noes = yeses = gained = 0
     lowest = None
     for grade in sorted(counts, reverse=True):
-        noes, yeses = noes + counts[grade][0], yeses + counts[grade][1]
-        if counts[grade][1] and yeses >= precision * (noes + yeses):
-            lowest = grade
+        no, yes = counts[grade]
+        noes, yeses, gained = noes + no, yeses + yes, gained + yes - no
+        if yes and gained > 0 and yeses >= precision * (noes + yeses):
+            lowest, gained = grade, 0
     return lowest
 
 
+def _answer(text: str, span: Span, strict: list[Span]) -> bool | None:
+    """Whether a proposal is right, or None if nothing shows it."""
+    if _confirmed(span, strict):
+        return True
+    return False if _overlaps(span, strict) or ruled_out(text, span) else None
+
+
 def fit_spans(
     documents: DataFrame,
     key: str = "doc_id",
@@ -165,14 +224,15 @@ def fit_spans(
     The sample has an equal share for the yeses and the noes of each kind, so a
     rare kind is learned beside a frequent one. A kind's threshold is the lowest
     grade of a yes from which on at least ``precision`` of all its proposals
-    are yeses. A kind without any yes gets no threshold.
+    that have an answer are yeses. A kind without any yes gets no threshold.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
         out = []
         for t in texts.to_pylist():
             strict = strict_spans(t or "")
-            out.append([[float(_confirmed(s, strict)), *features(t, s)] for s in proposals(t or "")])
+            answers = [(_answer(t, s, strict), s) for s in proposals(t or "")]
+            out.append([[float(answer), *features(t, s)] for answer, s in answers if answer is not None])
         return pa.array(out, pa.list_(pa.list_(pa.float64())))
 
     found = F.arrow_udf(describe, "array<array<double>>")(text)
@@ -216,7 +276,7 @@ def select_spans(texts: list[str | None], model: SpanModel | None) -> list[list[
         (i, s)
         for i, t in enumerate(texts)
         for s in proposals(t or "")
-        if s[0] in model.thresholds and not _overlaps(s, found[i])
+        if s[0] in model.thresholds and not _overlaps(s, found[i]) and not ruled_out(t, s)
     ]
     if open_ones:
         scores = _grades(model.trees.predict(np.array([features(texts[i], s) for i, s in open_ones], float)))

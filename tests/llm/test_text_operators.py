@@ -174,3 +174,17 @@ def test_a_rare_kind_gets_a_threshold_beside_a_frequent_one(spark):
     model = personal_data.fit_spans(_documents(spark, addresses + phones), training_proposals=800)
     loose = "call 1 (222) 555-1234 now"
     assert personal_data.redact(loose, personal_data.select_spans([loose], model)[0]) == "call [PHONE] now"
+
+
+def test_formats_that_the_strict_patterns_miss_are_found_however_frequent(spark):
+    # Invented numbers and addresses; a third of them lack the marks of the strict patterns.
+    def text(i):
+        phone, name = f"1 ({200 + i}) 555-{1000 + 7 * i}", f"ann{i}"
+        address = f"{name} (at) mail (dot) example (dot) org" if i % 3 == 0 else f"{name}@mail.example.org"
+        return f"call {'' if i % 3 == 0 else '+'}{phone} or write {address} by 2024-05-{10 + i % 20} on order {10**8 + i}."
+
+    texts = [text(i) for i in range(300)]
+    model = personal_data.fit_spans(_documents(spark, texts))
+    for i, spans in enumerate(personal_data.select_spans(texts, model)):
+        rest = f"by 2024-05-{10 + i % 20} on order {10**8 + i}."
+        assert personal_data.redact(texts[i], spans) == f"call [PHONE] or write [EMAIL] {rest}"

@@ -14,6 +14,8 @@ documents so that those above it are right at a given rate.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,19 +48,24 @@ _NUMBER = re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9])+")
 _AT_MARK = re.compile(r"@|[(\[]at[)\]]", re.I)
 _SPELLED_MARKS = [(re.compile(r"\s?(?:@|[(\[]at[)\]])\s?", re.I), "@"), (re.compile(r"\s?(?:\.|[(\[]dot[)\]])\s?", re.I), ".")]
 
-# What a number is when it's no personal data.
-_DATE = re.compile(
-    r"(?:19|20)[0-9]{2}([-. ])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])(?![0-9])"
-    r"|(?:0?[1-9]|[12][0-9]|3[01])([-. ])(?:0?[1-9]|[12][0-9]|3[01])\2(?:19|20)[0-9]{2}(?![0-9])"
+# What a number is when it's no personal data. The first are dates and rows of four-digit groups.
+_OTHER = re.compile(
+    r"(?<![0-9])(?:(?:19|20)[0-9]{2}([-. ])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])"
+    r"|(?:0?[1-9]|[12][0-9]|3[01])([-. ])(?:0?[1-9]|[12][0-9]|3[01])\2(?:19|20)[0-9]{2}"
+    r"|[0-9]{4}(?:[ -][0-9]{4}){3,})(?![0-9])"
 )
+_CARD_FORMAT = re.compile(r"(?=[3-6]|2[2-7])(?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4,6}){2,3}(?:[ -][0-9]{3})?)")
 _YEARS = re.compile(r"(?:19|20)[0-9]{2}(?:[ -]{1,3}(?:19|20)[0-9]{2})+")
-_AMOUNT = re.compile(r"[0-9]+\.[0-9]+|[1-9][0-9]{0,2}(?:\.[0-9]{3})+")
+_AMOUNT = r"(?:[0-9]+\.[0-9]+|[1-9][0-9]{0,2}(?:\.[0-9]{3})+)"
+_AMOUNTS = re.compile(rf"{_AMOUNT}(?:[ -]{{1,2}}{_AMOUNT})*")
 _NUMBERED = re.compile(
     r"(?:\b(?:order|invoice|ticket|item|article|version|isbn|issn|ref|reference|bestellung|rechnung|commande|facture|pedido|factura)"
-    r"(?: (?:no|nr|number|id))?[.:]?|#) ?$",
+    r"(?: (?:no|nr|number|id))?:?|#)$",
     re.I,
 )
 _CODE_BEFORE, _CODE_AFTER = re.compile(r"[0-9][A-Za-z_]+$"), re.compile(r"[A-Za-z_]")
+_COUNTRY = re.compile(r"^\+[0-9]{1,3}(?![0-9])")
+_GROUP = re.compile("[0-9]+")
 _HINTS = re.compile(r"mail|phone|tel|call|fax|card|visa|ip|host|contact", re.I)
 
 Span = tuple[str, int, int]
@@ -108,12 +115,38 @@ def proposals(text: str) -> list[Span]:
     """Spans that might be personal data; one place can be proposed for several kinds."""
     found = [("email", m.start(), m.end()) for m in _SPELLED.finditer(text)] if _AT_MARK.search(text) else []
     for m in _NUMBER.finditer(text):
-        n = len(_digits(m[0]))
-        kinds = [("ip", m[0].count(".") == 3 and n <= 12), ("card", 12 <= n <= 19), ("phone", 7 <= n <= 15)]
-        found += [(kind, m.start(), m.end()) for kind, fits in kinds if fits]
+        found += _numbers(text, m.start(), m.end())
     return found
 
 
+def _numbers(text: str, first: int, last: int) -> Iterator[Span]:
+    """Stretches of a run of digit groups that have as many digits as a kind needs.
+
+    Numbers that stand side by side form one run, so each may start and end at any group.
+    """
+    groups = [m.span() for m in _GROUP.finditer(text, first, last)]
+    for i, (start, _) in enumerate(groups):
+        n = longest = 0
+        for j in range(i, len(groups)):
+            size = groups[j][1] - groups[j][0]
+            n, longest, end = n + size, max(longest, size), groups[j][1]
+            if n > 19:
+                break
+            if n < 7 and j - i != 3:
+                continue
+            opened = text[start - 1 : start] == "(" and ")" in text[start:end]
+            span = (start - opened, end)
+            whole = i == 0 and j == len(groups) - 1
+            # A part of a decimal number or of a row of small figures is no phone number.
+            cut = (i > 0 and text[groups[i - 1][1] : start] == ".") or (j + 1 < len(groups) and text[end : groups[j + 1][0]] == ".")
+            if j - i == 3 and n <= 12 and text.count(".", start, end) == 3:
+                yield "ip", *span
+            if n >= 12:
+                yield "card", *span
+            if 7 <= n <= 15 and (whole or (longest >= 3 and not cut)):
+                yield "phone", *span
+
+
 def _plain_address(spelled: str) -> str:
     for mark, plain in _SPELLED_MARKS:
         spelled = mark.sub(plain, spelled)
@@ -128,31 +161,37 @@ def ruled_out(text: str, span: Span) -> bool:
         last = _plain_address(inside).rsplit(".", 1)[-1]
         return len(last) < 2 or last.isdigit()
     if kind == "card":
-        return not luhn(_digits(inside))
+        return not luhn(_digits(inside)) or not _CARD_FORMAT.fullmatch(inside)
     if kind == "ip":
         return " " in inside or any(int(part) > 255 for part in re.findall("[0-9]+", inside))
-    before = text[max(0, start - 30) : start]
+    before = text[max(0, start - 60) : start]
+    near = max(0, start - 20)
     return bool(
-        _DATE.match(inside)
+        any(near + m.start() < end and start < near + m.end() for m in _OTHER.finditer(text[near : end + 20]))
         or _YEARS.fullmatch(inside)
-        or _AMOUNT.fullmatch(inside)
-        or _NUMBERED.search(before)
+        or _AMOUNTS.fullmatch(inside)
+        or _NUMBERED.search(before.rstrip("0123456789 ().-"))
         or _CODE_BEFORE.search(before)
         or _CODE_AFTER.match(text, end)
     )
 
 
 def features(text: str, span: Span) -> list[float]:
-    """Format and surroundings of a proposal, without a leading plus sign and with addresses in their plain form."""
+    """Format and surroundings of a proposal, with addresses in their plain form.
+
+    Phone numbers are described by their groups of digits, however those are parted.
+    """
     kind, start, end = span
     inside, before = text[start:end], text[max(0, start - 30) : start]
     if kind == "email":
         inside = _plain_address(inside)
+    elif kind == "phone":
+        inside = " ".join(_GROUP.findall(inside))
     digits = _digits(inside)
     groups = re.findall("[0-9]+", inside) or [""]
     return [
         KINDS.index(kind),
-        end - start,
+        len(inside),
         len(digits),
         len(groups),
         max(map(len, groups)),
@@ -180,8 +219,9 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
     return any(span[1] < end and start < span[2] for _, start, end in others)
 
 
-def _confirmed(span: Span, strict: list[Span]) -> bool:
-    return any(kind == span[0] and start <= span[1] and span[2] <= end for kind, start, end in strict)
+def _confirmed(text: str, span: Span, strict: list[Span]) -> list[str]:
+    """Strict spans of the same kind that a proposal lies inside."""
+    return [text[start:end] for kind, start, end in strict if kind == span[0] and start <= span[1] and span[2] <= end]
 
 
 def _grades(scores: np.ndarray) -> np.ndarray:
@@ -191,9 +231,9 @@ def _grades(scores: np.ndarray) -> np.ndarray:
 
 
 def _threshold(counts: dict[int, list[int]], precision: float) -> int | None:
-    """Lowest grade with a yes from which on ``precision`` are yes; ``counts`` has noes and yeses by grade.
+    """Lowest grade from which on ``precision`` are yes; ``counts`` has noes and yeses by grade.
 
-    A step down must add more yeses than noes, so a stray yes among the noes doesn't let those in.
+    It lies halfway between the last yes and the next no, as others needn't look quite like a yes. A step down must add more yeses than noes, so a stray yes among the noes doesn't let those in.
     """
     noes = yeses = gained = 0
     lowest = None
@@ -202,13 +242,23 @@ def _threshold(counts: dict[int, list[int]], precision: float) -> int | None:
         noes, yeses, gained = noes + no, yeses + yes, gained + yes - no
         if yes and gained > 0 and yeses >= precision * (noes + yeses):
             lowest, gained = grade, 0
-    return lowest
+    if lowest is None:
+        return None
+    below = max((grade for grade in counts if grade < lowest and counts[grade][0]), default=-abs(lowest))
+    return (lowest + below + 1) // 2
 
 
 def _answer(text: str, span: Span, strict: list[Span]) -> bool | None:
-    """Whether a proposal is right, or None if nothing shows it."""
-    if _confirmed(span, strict):
-        return True
+    """Whether a proposal is right, or None if nothing shows it, as for a part of a confirmed number.
+
+    A phone number is also right without its country code.
+    """
+    if around := _confirmed(text, span, strict):
+        kind, start, end = span
+        whole = {_digits(a) for a in around}
+        if kind == "phone":
+            whole |= {_digits(_COUNTRY.sub("", a)) for a in around}
+        return True if kind == "email" or _digits(text[start:end]) in whole else None
     return False if _overlaps(span, strict) or ruled_out(text, span) else None
 
 
@@ -267,8 +317,33 @@ def fit_spans(
     return SpanModel(model.trees, {kind: grade for kind, grade in found.items() if grade is not None})
 
 
+def _choose(text: str, spans: list[Span]) -> list[Span]:
+    """Those of overlapping spans that together cover most, without overlaps.
+
+    Kinds with a check of their own go before phone numbers; then the most digits, the fewest spans
+    and the most even ones count.
+    """
+    spans = sorted(spans, key=lambda s: s[2])
+    ends = [end for _, _, end in spans]
+    best: list[tuple[int, int, int, int]] = [(0, 0, 0, 0)]
+    before: list[int] = []
+    for at, (kind, start, end) in enumerate(spans):
+        n = len(_digits(text[start:end]))
+        worth = (0, n, -1, -n * n) if kind == "phone" else (end - start, 0, -1, 0)
+        before.append(bisect_right(ends, start, 0, at))
+        best.append(max(best[-1], tuple(a + b for a, b in zip(best[before[-1]], worth))))
+    chosen, at = [], len(spans)
+    while at:
+        if best[at] == best[at - 1]:
+            at -= 1
+        else:
+            chosen.append(spans[at - 1])
+            at = before[at - 1]
+    return chosen
+
+
 def select_spans(texts: list[str | None], model: SpanModel | None) -> list[list[Span]]:
-    """Strict spans of each text, and the best-scored further ones that overlap no other."""
+    """Strict spans of each text, and further ones with a sufficient score that overlap no other."""
     found = [strict_spans(t or "") for t in texts]
     if model is None or not model.thresholds:
         return found
@@ -279,10 +354,14 @@ def select_spans(texts: list[str | None], model: SpanModel | None) -> list[list[
         if s[0] in model.thresholds and not _overlaps(s, found[i]) and not ruled_out(t, s)
     ]
     if open_ones:
-        scores = _grades(model.trees.predict(np.array([features(texts[i], s) for i, s in open_ones], float)))
-        for score, (i, span) in sorted(zip(scores.tolist(), open_ones), reverse=True):
-            if score >= model.thresholds[span[0]] and not _overlaps(span, found[i]):
-                found[i].append(span)
+        grades = _grades(model.trees.predict(np.array([features(texts[i], s) for i, s in open_ones], float)))
+        taken: dict[int, list[Span]] = {}
+        for grade, (i, span) in zip(grades.tolist(), open_ones):
+            if grade >= model.thresholds[span[0]]:
+                taken.setdefault(i, []).append(span)
+        for i, spans in taken.items():
+            chosen = _choose(texts[i], spans)
+            found[i] += [(kind, start - (kind == "phone" and texts[i][start - 1 : start] == "+"), end) for kind, start, end in chosen]
     return [sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) for spans in found]
 
 

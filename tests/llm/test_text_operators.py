@@ -188,3 +188,18 @@ def test_formats_that_the_strict_patterns_miss_are_found_however_frequent(spark)
     for i, spans in enumerate(personal_data.select_spans(texts, model)):
         rest = f"by 2024-05-{10 + i % 20} on order {10**8 + i}."
         assert personal_data.redact(texts[i], spans) == f"call [PHONE] or write [EMAIL] {rest}"
+
+
+def test_numbers_side_by_side_are_found_one_by_one(spark):
+    # Invented phone numbers; 4111 1111 1111 1111 is a public test number.
+    texts = [f"call +1 {200 + i} 555 {1000 + 7 * i} now" for i in range(100)]
+    texts += ["paid by 4111 1111 1111 1111 now"] * 100 + [f"the order {10**8 + i} came" for i in range(100)]
+    model = personal_data.fit_spans(_documents(spark, texts))
+    cases = {
+        "4111 1111 1111 1111 05/27": "[CARD] 05/27",
+        "call 222 555 1234 333 555 9876 now": "call [PHONE] [PHONE] now",
+        "4111 1111 1111 1112 05/27": None,
+        "order 12345 67890123, 3.14159265 2.71828182, 2019 2020 2021 2022": None,
+    }
+    for text, spans in zip(cases, personal_data.select_spans(list(cases), model)):
+        assert personal_data.redact(text, spans) == (cases[text] or text)

@@ -3,11 +3,16 @@
 A document is measured (words, symbols, repeated lines and phrases). Two base
 rules always hold. Further rules reject a document when one of its ratios
 exceeds a cutoff, and the cutoffs are chosen on labelled documents: within each
-stratum (by default a language) the lowest cutoff is taken for which an exact
-binomial test shows that at most ``risk`` of the good documents would be
-rejected. The tests of a stratum share the error probability ``error``
-(Bonferroni), so all its chosen cutoffs hold together. A stratum with too few
-labelled documents to prove anything gets no cutoffs and only the base rules.
+stratum (by default a language) an exact binomial test must show that all chosen
+cutoffs together reject at most ``risk`` of the good documents. Of the
+combinations that pass, the one that rejects most other documents is taken. A
+stratum with too few labelled documents to prove anything gets no cutoffs and
+only the base rules.
+
+The tests of a stratum share the error probability ``error``. A combination that
+rejects more than another can't pass where that one fails, so an error needs one
+of the least strict bad combinations to pass. No two of these are comparable, and
+at most ``INCOMPARABLE`` combinations are so; each test gets that part of ``error``.
 
 Everything runs as Spark SQL expressions.
 """
@@ -15,6 +20,8 @@ Everything runs as Spark SQL expressions.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +39,12 @@ RULES = {
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+# A rule has one of its cutoffs or none. The most combinations none of which is stricter in
+# all rules than another are those of the middle strictness.
+_STEPS = [len(cutoffs) + 1 for cutoffs in RULES.values()]
+_STRICTNESS = Counter(sum(steps) for steps in product(*map(range, _STEPS)))
+INCOMPARABLE = max(_STRICTNESS.values())
+
 
 def measure_text(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add the measures of a text column (a null text has no words).
@@ -144,31 +157,47 @@ def select_cutoffs(
     ``measured`` holds labelled documents with their measures and ``good``
     marks those that must stay. Only documents that pass the base rules count.
     """
-    tests = [(rule, cutoff) for rule, cutoffs in RULES.items() for cutoff in cutoffs]
-    level = error / len(tests)
-    counts = good & ~fails_base_rules()
-    rejected = measured.groupBy(F.col(stratum).alias("stratum")).agg(
-        F.count_if(counts).alias("n"),
-        *[F.count_if(counts & (_ratio(rule) > cutoff)).alias(f"k{i}") for i, (rule, cutoff) in enumerate(tests)],
+    level = error / INCOMPARABLE
+    passed = ~fails_base_rules()
+    exceeded = [
+        sum((_ratio(rule) > cutoff).cast("int") for cutoff in cutoffs).alias(f"exceeded{i}")
+        for i, (rule, cutoffs) in enumerate(RULES.items())
+    ]
+    # Few distinct rows describe all documents: how many cutoffs of each rule one exceeds.
+    cells = measured.groupBy(F.col(stratum).alias("stratum"), *exceeded).agg(
+        F.count_if(passed & good).alias("good"), F.count_if(passed & ~good).alias("other")
     )
-
-    results = rejected.filter(F.col("n") >= math.log(level) / math.log1p(-risk)).select(
-        "stratum",
-        "n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(rule).alias("rule"), F.lit(float(cutoff)).alias("cutoff"), F.col(f"k{i}").alias("k"))
-                    for i, (rule, cutoff) in enumerate(tests)
-                ]
-            )
-        ),
+    # A rule's cutoff is its strictness-th from the highest; 0 is none.
+    number, strictness = F.col("id"), []
+    for i, steps in enumerate(_STEPS):
+        strictness.append(F.pmod(number, F.lit(steps)).cast("int").alias(f"strict{i}"))
+        number = F.floor(number / steps)
+    combinations = measured.sparkSession.range(1, math.prod(_STEPS), numPartitions=1).select(*strictness)
+    names = combinations.columns
+    rejected = F.lit(False)
+    for i, steps in enumerate(_STEPS):
+        rejected |= F.col(f"exceeded{i}") + F.col(f"strict{i}") >= steps
+    counted = (
+        cells.crossJoin(F.broadcast(combinations))
+        .groupBy("stratum", *names)
+        .agg(
+            F.sum("good").alias("n"),
+            F.sum(F.when(rejected, F.col("good")).otherwise(0)).alias("k"),
+            F.sum(F.when(rejected, F.col("other")).otherwise(0)).alias("others"),
+        )
     )
+    # Only the best combination for each count is tested, as the sum is long for a large one.
+    best = F.max(F.struct("others", sum(map(F.col, names)).alias("strictness"), *names)).alias("best")
+    by_count = counted.groupBy("stratum", "k").agg(F.max("n").alias("n"), best)
     # Beyond the expected count no test succeeds, so the sum needn't be taken there.
     proven = F.when(F.col("k") <= F.col("n") * risk, binomial_tail(F.col("k"), F.col("n"), risk) <= level)
-    lowest = results.filter(proven).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
-    return lowest.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
+    chosen = by_count.filter(proven).groupBy("stratum").agg(F.max("best").alias("best"))
+    entries = [
+        F.struct(F.lit(rule).alias("rule"), F.get(F.array(*map(F.lit, map(float, cutoffs))), len(cutoffs) - F.col(f"best.strict{i}")).alias("cutoff"))
+        for i, (rule, cutoffs) in enumerate(RULES.items())
+    ]
+    return chosen.select(
+        "stratum", F.map_from_entries(F.filter(F.array(*entries), lambda e: e["cutoff"].isNotNull())).alias("cutoffs")
     )
 
 

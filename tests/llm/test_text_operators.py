@@ -106,6 +106,18 @@ def test_cutoffs_are_only_chosen_where_they_are_proven(spark):
     assert quality_rules.select_cutoffs(rows.limit(0), F.col("quality") == 1).count() == 0
 
 
+def test_chosen_cutoffs_together_reject_little_good_text(spark):
+    columns = ["lang", "quality", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+    # Each rule alone would reject 30 of 6000 good documents, all four together 120.
+    odd = [(100, 400, 90, 5, 0, 0), (100, 400, 0, 5, 4, 0), (100, 400, 0, 5, 0, 45), (100, 1600, 0, 5, 0, 0)]
+    good = [("en", 1, 100, 400, 0, 5, 0, 0)] * 5880 + [("en", 1, *row) for row in odd] * 30
+    bad = [("en", 0, *odd[0])] * 50
+    rows = spark.createDataFrame(good + bad, columns)
+    cutoffs = quality_rules.select_cutoffs(rows, F.col("quality") == 1)
+    kept = quality_rules.apply_rules(rows, cutoffs).groupBy("quality").agg(F.count_if(~F.col("kept")).alias("n")).collect()
+    assert {r.quality: r.n for r in kept} == {1: 30, 0: 50}
+
+
 def test_filter_keeps_columns_whatever_their_names(spark):
     documents = _documents(spark, [" ".join(f"w{i}" for i in range(60)), None]).withColumn("kept", F.lit(7)).withColumn("cutoffs", F.lit(8))
     cutoffs = spark.createDataFrame([], "stratum string, cutoffs map<string, double>")

@@ -33,10 +33,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    stage = _stage(spark, data_dir)
-    groups = near_duplicates.group_near_duplicates(docs, stage)
-    dropped = stage(groups.filter(~F.col("kept")).select("doc_id"), "near_duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.keep_one_of_each(docs, _stage(spark, data_dir))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -96,8 +96,18 @@ def least_overlap(size: int) -> int:
     return max(1, t - max(0, SKETCH - size))
 
 
+def _id(key: str, text: str) -> Column:
+    """The key; for a null one, a number from the text that is larger than usual keys, so that real ones come first."""
+    return F.coalesce(F.col(key), text_id(F.col(text)))
+
+
+def text_id(*values: Column) -> Column:
+    """A number of 2^62 or more that equal values share."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 2) + F.lit(1 << 62)
+
+
 def sketch_sets(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: id, n (size of its set), set_id (equal for equal sets), sketch."""
+    """Per document: id, keyed (whether its key isn't null), n (size of its set), set_id (equal for equal sets), sketch."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         rows = []
@@ -110,7 +120,7 @@ def sketch_sets(documents: DataFrame, key: str = "doc_id", text: str = "text") -
 
     udf = F.arrow_udf(sketch, "struct<n: bigint, set_id: binary, sketch: array<bigint>>")
     found = udf(F.col(text).cast("binary")).alias("s")
-    return documents.select(F.col(key).alias("id"), found).select("id", "s.*")
+    return documents.select(_id(key, text).alias("id"), F.col(key).isNotNull().alias("keyed"), found).select("id", "keyed", "s.*")
 
 
 def full_sets(documents: DataFrame, ids: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -120,7 +130,7 @@ def full_sets(documents: DataFrame, ids: DataFrame, key: str = "doc_id", text: s
         return pa.array([shingle_hashes(t).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
 
     few = ids.count() <= BROADCAST_IDS
-    wanted = documents.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text"))
+    wanted = documents.select(_id(key, text).alias("id"), F.col(text).cast("binary").alias("text"))
     wanted = wanted.join(F.broadcast(ids) if few else ids, "id", "left_semi")
     return wanted.select("id", F.arrow_udf(hashes, "array<bigint>")("text").alias("set"))
 
@@ -272,8 +282,12 @@ def group_near_duplicates(documents: DataFrame, stage, key: str = "doc_id", text
 
     ``stage(df, name)`` stores an intermediate table where all executors reach
     it and reads it back. A document without words is linked with nothing and
-    kept. Keys should be unique and not null; copies are grouped whatever their
-    number, and other columns are ignored.
+    kept. Copies are grouped whatever their number, and other columns are ignored.
+
+    A row with a null key is kept only if no row with a key has its text; a group
+    of such rows alone has a number from a text as its ``component_id``. Rows that
+    repeat a key and its text share one verdict; ``keep_one_of_each`` leaves one
+    of them.
     """
     sketched = stage(sketch_sets(documents, key, text), "sketches")
     first = F.min(F.struct("id", "n", "sketch")).alias("first")
@@ -282,9 +296,31 @@ def group_near_duplicates(documents: DataFrame, stage, key: str = "doc_id", text
     named = sets.select("set_id", "id").join(groups, "id", "left")
     named = stage(named.select("set_id", F.coalesce("component", "id").alias("component")), "named_sets")
     component = F.coalesce("component", "id")
-    return sketched.select("id", "n", "set_id").join(named, "set_id", "left").select(
-        F.col("id").alias(key),
+    return sketched.select("id", "keyed", "n", "set_id").join(named, "set_id", "left").select(
+        F.when(F.col("keyed"), F.col("id")).cast(documents.schema[key].dataType).alias(key),
         F.col("n").alias("n_shingles"),
         component.alias("component_id"),
         (F.col("id") == component).alias("kept"),
     )
+
+
+def keep_one_of_each(documents: DataFrame, stage, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near copies, also where keys are null or repeated.
+
+    Rows whose key doesn't tell them apart are told apart by key and text, so
+    different texts under one key are different documents.
+    """
+    unclear = documents.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter((F.col("n") > 1) | F.col(key).isNull())
+    unclear = stage(unclear.select(F.col(key).alias("__unclear"), F.lit(True).alias("__shared")), "unclear_keys")
+    if unclear.isEmpty():
+        groups = group_near_duplicates(documents, stage, key, text)
+        dropped = stage(groups.filter(~F.col("kept")).select(key), "near_duplicates")
+        return documents.join(dropped, key, "left_anti").select(*documents.columns)
+    marked = documents.join(unclear, F.col(key).eqNullSafe(F.col("__unclear")), "left")
+    row = F.when(F.col("__shared"), text_id(F.col(key), F.col(text))).otherwise(F.col(key))
+    marked = marked.withColumn("__row", row)
+    groups = group_near_duplicates(marked.select("__row", text), stage, "__row", text)
+    dropped = stage(groups.filter(~F.col("kept")).select("__row"), "near_duplicates")
+    left = marked.join(dropped, "__row", "left_anti")
+    once = left.filter("__shared").dropDuplicates(["__row"])
+    return left.filter("__shared is null").unionByName(once).select(*documents.columns)

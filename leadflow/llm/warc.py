@@ -39,15 +39,19 @@ def _clean(value: object) -> str:
     return "".join(str(value).split())
 
 
-def format_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """A response record, or a revisit record without the payload if it refers to another page."""
+def format_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """A response record, or a revisit record without the payload if it refers to another page.
+
+    A page without a key gets a record id of its own that holds no key.
+    """
+    record_id = f"{ID}{page_id}" if page_id is not None else f"{ID}:{uuid.uuid4().hex}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{ID}{page_id}>",
+        "WARC-Record-ID": f"<{record_id}>",
         "WARC-Date": date,
-        "WARC-Target-URI": _clean(url or "") or f"{ID}{page_id}",
+        "WARC-Target-URI": _clean(url or "") or record_id,
         "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -126,7 +130,7 @@ def with_first_copies(pages: DataFrame, stage, key: str = "page_id", html: str =
         .filter("__n > 1")
         .drop("__n")
     )
-    first = F.when(F.col("__first") != F.col(key), F.col("__first"))
+    first = F.when(~F.col("__first").eqNullSafe(F.col(key)), F.col("__first"))
     return addressed.join(stage(shared), "__digest", "left").withColumn("refers_to", first).drop("__digest", "__first")
 
 
@@ -235,5 +239,5 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
 
 
 def page_key(record_id: str) -> Column:
-    """The page's key in a record id."""
-    return F.substring(F.col(record_id), len(ID) + 1, 40).cast("bigint")
+    """The page's key in a record id, null if it has none."""
+    return F.substring(F.col(record_id), len(ID) + 1, 40).try_cast("bigint")

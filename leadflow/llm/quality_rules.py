@@ -54,9 +54,8 @@ def measure_text(documents: DataFrame, text: str = "text") -> DataFrame:
     that equal an earlier line, ``n_repeat_words`` words inside three-word
     phrases that occur at least twice.
 
-    Repeated phrases are found by sorting: each phrase becomes one number with
-    its hash in the upper bits and its position in the lower ones, as many as
-    the text needs, so equal phrases become neighbours.
+    Repeated phrases are found by sorting their 64-bit hashes together with their
+    positions, so equal phrases become neighbours.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(whole, SPACE), "")
@@ -86,28 +85,20 @@ def _with(value: Column, body) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """Words inside three-word phrases that occur at least twice."""
-    shift = F.length(F.bin(F.size(words)))
-
-    def left(value: Column) -> Column:
-        return F.call_function("shiftleft", value, shift)
-
-    def right(value: Column) -> Column:
-        return F.call_function("shiftright", value, shift)
-
     phrases = F.sort_array(
         F.transform(
             F.sequence(F.lit(0), F.size(words) - 3),
-            lambda i: left(F.xxhash64(words[i], words[i + 1], words[i + 2])).bitwiseOR(i.cast("long")),
+            lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("hash"), i.cast("long").alias("place")),
         )
     )
 
     def equal(one: Column, other: Column) -> Column:
-        return F.coalesce(right(one) == right(other), F.lit(False))
+        return F.coalesce(one["hash"] == other["hash"], F.lit(False))
 
     repeated = _with(
         phrases, lambda p: F.filter(p, lambda x, i: equal(x, F.get(p, i + 1)) | equal(x, F.get(p, i - 1)))
     )
-    places = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(left(F.lit(1).cast("long")) - 1)))
+    places = F.sort_array(F.transform(repeated, lambda x: x["place"]))
     zero, three = F.lit(0).cast("long"), F.lit(3).cast("long")
     return F.aggregate(
         places,

@@ -13,6 +13,7 @@ from leadflow.llm import (
     chat_perspectives,
     decontamination,
     near_duplicates,
+    packing,
     personal_data,
     quality_model,
     quality_rules,
@@ -171,3 +172,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: size of its shingle set, its group of near copies, and whether it is the one kept."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates.group_near_duplicates(documents, lambda df, name: _stage(df, data_dir, name))
+
+
+def document_packs(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Per piece of a document: its place in the document and in a packed sequence, and a checksum of its token ids."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = packing.encode_documents(documents, packing.tokenizer_file(spark, tokenizer_path)).drop("text")
+    pieces = packing.cut_pieces(encoded).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(packing.piece_ids()).alias("ids_crc32"),
+        F.floor(F.octet_length("token_ids") / 4).cast("long").alias("doc_tokens"),
+    )
+    return packing.pack_pieces(_stage(pieces, data_dir, "document_pieces"), ["doc_id", "start"])

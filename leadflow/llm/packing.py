@@ -18,8 +18,8 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,32 +32,49 @@ from leadflow.operators.ordering import with_positions
 CAPACITY = 4096
 END = 2
 
-# Words a worker remembers with their ids; at the bound it starts afresh.
-MEMORY = 300_000
-_TEXTS = 100  # texts split into words at a time
+# How the tokenizer splits lower-case words of printable ASCII characters.
+_PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+# Words a worker remembers with their ids (some 200 MB); at the bound it starts afresh.
+MEMORY = 1_000_000
+
+
+def _pack(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 class WordEncoder(dict):
-    """Word -> packed ids, for a tokenizer that drops white space and so never looks across it."""
+    """Word -> packed ids, for a tokenizer that drops white space and so never looks across it.
+
+    A new word of plain characters is split here, so that only its unseen parts
+    go through the merges; other words take the tokenizer's whole way.
+    """
 
     def __init__(self, content: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_str(content)
+        self.parts: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable() and "<" not in word:  # special tokens have a "<"
+            parts = _PLAIN.findall(word.lower())
+            for part in parts:
+                if part not in self.parts:
+                    self.parts[part] = _pack([token.id for token in self.tokenizer.model.tokenize(part)])
+            packed = b"".join(map(self.parts.__getitem__, parts))
+        else:
+            packed = _pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(word) <= 64:
+            self[word] = packed
+        return packed
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed ids of whole texts; none for a null."""
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self))
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, found))
-        packed = [b"".join(map(self.__getitem__, own)) for own in words]
+    def encode(self, text: str | None) -> bytes:
+        """Packed ids of a whole text; none for a null."""
         if len(self) > MEMORY:
             self.clear()
-        for word in new:
-            if len(word) > 64:
-                self.pop(word, None)
-        return packed
+            self.parts.clear()
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
@@ -87,8 +104,7 @@ def encode_documents(
 
     def encode(texts: pa.Array) -> pa.Array:
         own = word_encoder(shared.value)
-        parts = (own.encode(texts[i : i + _TEXTS].to_pylist()) for i in range(0, len(texts), _TEXTS))
-        return pa.array([ids + mark for ids in chain.from_iterable(parts)], pa.binary())
+        return pa.array([own.encode(t.as_py()) + mark for t in texts], pa.binary())
 
     return documents.withColumn(output, F.arrow_udf(encode, "binary").asNondeterministic()(F.col(text)))
 

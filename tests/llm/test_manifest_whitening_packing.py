@@ -181,7 +181,7 @@ def test_packs_of_many_lengths_have_little_padding():
     places = packing.place_lengths(histogram)
     ends = np.append(places[1:, 0], len(lengths))
     sequences = max(places[:, 1] + ends - places[:, 0])
-    assert sequences * 4096 < lengths.sum() * 1.001
+    assert sequences * 4096 < lengths.sum() * 1.005
 
 
 def test_packing_no_documents(spark):

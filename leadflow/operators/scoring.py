@@ -7,6 +7,8 @@ scan stays distributed and map-only until the final ordering.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,27 +82,30 @@ def winner_profile(clean: DataFrame) -> DataFrame:
     )
 
 
-def winner_traits() -> list[F.Column]:
-    """Whether a lead shares each of the five traits of the winner profile joined to it."""
+def winner_traits(column: Callable[[str], F.Column] = F.col) -> list[F.Column]:
+    """Whether a lead shares each of the five traits of the winner profile; ``column`` finds the values of both."""
     tests = [
-        F.col("lead_source") == F.col("top_source"),
-        F.col("policy_type") == F.col("top_policy"),
-        F.col("follow_up_count").between(F.col("fu_min"), F.col("fu_max")),
-        F.col("age").between(F.col("age_min"), F.col("age_max")),
-        F.col("premium_amount") >= F.col("avg_won_premium"),
+        column("lead_source") == column("top_source"),
+        column("policy_type") == column("top_policy"),
+        column("follow_up_count").between(column("fu_min"), column("fu_max")),
+        column("age").between(column("age_min"), column("age_max")),
+        column("premium_amount") >= column("avg_won_premium"),
     ]
     return [holds(t) for t in tests]
 
 
+def match_score(traits: list[F.Column]) -> F.Column:
+    return sum((t.cast("int") for t in traits[1:]), traits[0].cast("int"))
+
+
 def score_against(leads: DataFrame, profile: DataFrame) -> DataFrame:
     """Five 0/1 trait tests against the one-row profile, their sum and a Y/N string."""
     joined = leads.crossJoin(F.broadcast(profile))
     passed = winner_traits()
-    score = sum((p.cast("int") for p in passed[1:]), passed[0].cast("int"))
     criteria = F.concat(*[F.when(p, "Y").otherwise("N") for p in passed])
     return joined.select(
         *[c for c in leads.columns],
-        score.alias("score"),
+        match_score(passed).alias("score"),
         criteria.alias("criteria"),
     )
 
@@ -301,7 +306,7 @@ def premium_outliers(clean: DataFrame, k: float = 1.5) -> DataFrame:
 
 # ------------------------------------------------ DuckDB statements (checks)
 # Each runs over a view ``crm_leads`` and states what its query returns.
-def _profile_sql(source: str) -> str:
+def profile_sql(source: str) -> str:
     return f"""
 , won AS (SELECT * FROM {source} WHERE lead_status = 'Closed Won'),
 profile AS (SELECT
@@ -319,21 +324,21 @@ _TESTS_SQL = (
     "COALESCE(l.age BETWEEN p.age_min AND p.age_max, false)",
     "COALESCE(l.premium_amount >= p.avg_won_premium, false)",
 )
-_SCORE_SQL = " + ".join(f"CAST({t} AS INTEGER)" for t in _TESTS_SQL)
+SCORE_SQL = " + ".join(f"CAST({t} AS INTEGER)" for t in _TESTS_SQL)
 _CRITERIA_SQL = "concat(" + ", ".join(f"CASE WHEN {t} THEN 'Y' ELSE 'N' END" for t in _TESTS_SQL) + ")"
 _LEAD_COLS_SQL = (
     "l.lead_id, l.last_name, l.agent_name, l.city, l.lead_source, l.policy_type, l.age, "
     "CAST(l.premium_amount AS DOUBLE) AS premium_amount, l.follow_up_count, l.lead_status"
 )
-_OPEN_SQL = "l.lead_status IS NOT NULL AND l.lead_status NOT IN ('Closed Won', 'Closed Lost')"
-_TIER_SQL = "CASE score WHEN 5 THEN 1 WHEN 4 THEN 2 WHEN 3 THEN 3 WHEN 2 THEN 4 ELSE 5 END"
+OPEN_SQL = "l.lead_status IS NOT NULL AND l.lead_status NOT IN ('Closed Won', 'Closed Lost')"
+TIER_SQL = "CASE score WHEN 5 THEN 1 WHEN 4 THEN 2 WHEN 3 THEN 3 WHEN 2 THEN 4 ELSE 5 END"
 
-WINNER_PROFILE_SQL = CLEAN_LEADS_CTE + _profile_sql("clean_leads") + "SELECT * FROM profile"
+WINNER_PROFILE_SQL = CLEAN_LEADS_CTE + profile_sql("clean_leads") + "SELECT * FROM profile"
 
-_SCORES_BODY = _profile_sql("clean_leads") + f"""
-, scores AS (SELECT {_LEAD_COLS_SQL}, {_SCORE_SQL} AS score, {_CRITERIA_SQL} AS criteria
-  FROM clean_leads l CROSS JOIN profile p WHERE {_OPEN_SQL}),
-priority AS (SELECT *, {_TIER_SQL} AS tier,
+_SCORES_BODY = profile_sql("clean_leads") + f"""
+, scores AS (SELECT {_LEAD_COLS_SQL}, {SCORE_SQL} AS score, {_CRITERIA_SQL} AS criteria
+  FROM clean_leads l CROSS JOIN profile p WHERE {OPEN_SQL}),
+priority AS (SELECT *, {TIER_SQL} AS tier,
   ROW_NUMBER() OVER (ORDER BY score DESC, premium_amount DESC NULLS LAST, lead_id ASC NULLS FIRST,
                      last_name ASC NULLS FIRST, agent_name ASC NULLS FIRST, lead_status ASC NULLS FIRST,
                      follow_up_count ASC NULLS FIRST, city ASC NULLS FIRST, lead_source ASC NULLS FIRST,
@@ -351,7 +356,7 @@ WHERE rank_in_agent <= 20
 
 OVERDUE_OPEN_LEADS_SQL = CLEAN_LEADS_CTE + f"""
 SELECT lead_id, agent_name, lead_status, follow_up_count, CAST(premium_amount AS DOUBLE) AS premium_amount
-FROM clean_leads l WHERE {_OPEN_SQL} AND follow_up_count > 8
+FROM clean_leads l WHERE {OPEN_SQL} AND follow_up_count > 8
 """
 
 HEAVY_FOLLOWUP_SHARE_SQL = CLEAN_LEADS_CTE + f"""
@@ -382,11 +387,11 @@ FROM clean_leads WHERE lead_status = 'Closed Won' AND policy_type = 'Individual
 """
 
 SCORE_BACKTEST_SQL = CLEAN_LEADS_CTE + """
-, early AS (SELECT * FROM clean_leads WHERE lead_date < DATE '2025-01-01')""" + _profile_sql("early") + f"""
-, scored AS (SELECT l.lead_status, {_SCORE_SQL} AS score
+, early AS (SELECT * FROM clean_leads WHERE lead_date < DATE '2025-01-01')""" + profile_sql("early") + f"""
+, scored AS (SELECT l.lead_status, {SCORE_SQL} AS score
   FROM clean_leads l CROSS JOIN profile p
   WHERE l.lead_date >= DATE '2025-01-01' AND l.lead_status IN ('Closed Won', 'Closed Lost'))
-SELECT {_TIER_SQL} AS tier, COUNT(*) AS leads, COUNT(*) FILTER (WHERE lead_status = 'Closed Won') AS won,
+SELECT {TIER_SQL} AS tier, COUNT(*) AS leads, COUNT(*) FILTER (WHERE lead_status = 'Closed Won') AS won,
   {sql_rate("COUNT(*) FILTER (WHERE lead_status = 'Closed Won')", 'COUNT(*)')} AS conversion_rate
 FROM scored GROUP BY 1
 """

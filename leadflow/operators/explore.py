@@ -74,6 +74,37 @@ def conversion_by_age_bin(clean: DataFrame) -> DataFrame:
     )
 
 
+FACTORS = ("lead_source", "city", "gender", "policy_type", "agent_name", "follow_up_count", "age_bin", "month")
+
+
+def conversion_drivers(clean: DataFrame) -> DataFrame:
+    """Factors ranked by how strongly winning a lead depends on them.
+
+    Every row counts once for each factor, in one aggregate over all of them.
+    Pearson's chi-square of a factor's levels against won or not, less what as
+    many levels give by chance, makes its strength. Null is a level.
+    """
+    named = clean.withColumns({"age_bin": age_bin(), "month": F.month("lead_date")})
+    cells = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in FACTORS])
+    levels = (
+        named.select(is_won().alias("won"), F.inline(cells))
+        .groupBy("factor", "level")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("won").alias("won"))
+    )
+    totals = levels.where(F.col("factor") == FACTORS[0]).agg(F.sum("n").alias("rows"), (F.sum("won") / F.sum("n")).alias("share"))
+    share = F.col("share")
+    surplus = F.pow(F.col("won") - F.col("n") * share, F.lit(2)) / F.nullif(F.col("n") * share * (1 - share), F.lit(0.0))
+    found = (
+        levels.crossJoin(F.broadcast(totals))  # one row
+        .groupBy("factor", "rows")
+        .agg(F.count(F.lit(1)).alias("levels"), F.coalesce(F.sum(surplus), F.lit(0.0)).alias("chi_square"))
+    )
+    excess = F.greatest(F.lit(0.0), F.col("chi_square") - (F.col("levels") - 1))
+    ranked = found.withColumn("strength", F.sqrt(excess / F.col("rows")))
+    rank = F.dense_rank().over(Window.orderBy(F.col("strength").desc()))
+    return ranked.select("factor", "levels", "chi_square", "strength", rank.alias("strength_rank"))
+
+
 def funnel_counts(clean: DataFrame) -> DataFrame:
     return (
         clean.where(F.col("lead_status").isNotNull())
@@ -165,3 +196,19 @@ AGENT_WINS_SQL = CLEAN_LEADS_CTE + f"""
         WHERE lead_status IN ({_STAGE_LIST}) AND agent_name IS NOT NULL GROUP BY 1)
 SELECT agent_name, won, CAST(DENSE_RANK() OVER (ORDER BY won DESC) AS INTEGER) AS won_rank FROM w
 """
+
+# Observed and expected counts of both outcomes for each level.
+CONVERSION_DRIVERS_SQL = CLEAN_LEADS_CTE + """
+, wide AS (SELECT *, MONTH(lead_date) AS month, CASE WHEN age > 18 AND age <= 30 THEN '18-30' WHEN age > 30 AND age <= 45 THEN '30-45'
+    WHEN age > 45 AND age <= 60 THEN '45-60' WHEN age > 60 AND age <= 80 THEN '60+' END AS age_bin,
+    COALESCE(lead_status = 'Closed Won', false) AS is_won FROM clean_leads),
+tall AS (""" + " UNION ALL ".join(f"SELECT '{f}' AS factor, CAST({f} AS VARCHAR) AS level, is_won FROM wide" for f in FACTORS) + """),
+sizes AS (SELECT COUNT(*) AS rows, COUNT(*) FILTER (WHERE is_won) AS won FROM wide),
+seen AS (SELECT factor, level, COUNT(*) AS n, COUNT(*) FILTER (WHERE is_won) AS w FROM tall GROUP BY ALL),
+cells AS (SELECT factor, n, w AS observed, n * won / rows AS expected, rows FROM seen CROSS JOIN sizes
+  UNION ALL SELECT factor, n, n - w, n * (rows - won) / rows, rows FROM seen CROSS JOIN sizes),
+tested AS (SELECT factor, COUNT(*) // 2 AS levels, COALESCE(SUM((observed - expected) ** 2 / NULLIF(expected, 0)), 0) AS chi_square,
+    ANY_VALUE(rows) AS rows FROM cells GROUP BY 1),
+measured AS (SELECT *, SQRT(GREATEST(0, chi_square - (levels - 1)) / rows) AS strength FROM tested)
+SELECT factor, levels, chi_square, strength, DENSE_RANK() OVER (ORDER BY strength DESC) AS strength_rank FROM measured
+"""

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.measures import is_lost, is_open, is_won
+from leadflow.functions.measures import is_lost, is_open, is_won, sum_if
 from leadflow.operators.scoring import winner_profile, winner_traits
 
 # Names of the five winner-profile tests, in score order.
@@ -105,5 +105,25 @@ def score_leads(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def revenue_forecast(clean: DataFrame, model: PipelineModel, cutoff: str) -> DataFrame:
+    """Wins and revenue to expect from the open leads of each intake month, with a back-test.
+
+    From ``cutoff`` on, where the model saw no lead, the wins predicted for
+    closed leads stand next to the actual ones. Undated leads form a null month.
+    """
+    rows = clean.select(*CATEGORICAL, *NUMERIC, "lead_date", "lead_status")
+    p, premium = vector_to_array("probability")[1], F.col("premium_amount").cast("double")
+    scored = model.transform(model_inputs(rows)).select("lead_date", "lead_status", p.alias("p"), premium.alias("premium"))
+    closed, tested = is_won() | is_lost(), F.trunc("lead_date", "month") >= F.to_date(F.lit(cutoff))
+    return scored.groupBy(F.date_format("lead_date", "yyyy-MM").alias("cohort")).agg(
+        F.count_if(is_open()).alias("open_leads"),
+        sum_if(is_open(), "premium").alias("open_premium"),
+        sum_if(is_open(), "p").alias("expected_wins"),
+        sum_if(is_open(), F.col("p") * F.coalesce("premium", F.lit(0.0))).alias("expected_revenue"),
+        F.when(F.bool_and(tested), F.count_if(is_won())).alias("actual_wins"),
+        F.when(F.bool_and(tested), sum_if(closed, "p")).alias("predicted_wins"),
+    )
+
+
 def open_rows(clean: DataFrame) -> DataFrame:
     return clean.where(is_open())

@@ -241,6 +241,24 @@ def followup_band(fu: str = "follow_up_count") -> F.Column:
     )
 
 
+def opportunity_city_agents(clean: DataFrame, min_leads: int = 5) -> DataFrame:
+    """Agents with ``min_leads`` leads or more in an opportunity-market city: their conversion there and in all other cities.
+
+    Leads are counted once, by city and agent; an agent's other cities are the total less the city.
+    """
+    pairs = (
+        clean.where(F.col("agent_name").isNotNull())
+        .groupBy("city", "agent_name")
+        .agg(F.count(F.lit(1)).alias("leads"), count_if(is_won()).alias("won"))
+    )
+    own = Window.partitionBy("agent_name")
+    other_leads, other_won = (F.sum(c).over(own) - F.col(c) for c in ("leads", "won"))
+    rated = pairs.withColumns({"conversion_rate": pct(F.col("won"), F.col("leads")), "elsewhere_rate": pct(other_won, other_leads)})
+    cities = city_penetration(clean).where(F.col("market") == "OPPORTUNITY").select("city")
+    rank = F.dense_rank().over(Window.partitionBy("city").orderBy(F.col("conversion_rate").desc()))
+    return rated.where(F.col("leads") >= min_leads).join(cities, "city", "left_semi").withColumn("rank_in_city", rank)
+
+
 def followup_bands(clean: DataFrame) -> DataFrame:
     g = clean.withColumn("band", followup_band()).groupBy("band").agg(
         F.min("follow_up_count").alias("min_touches"),
@@ -507,7 +525,7 @@ card AS (SELECT {keys}, leads, won, lost, revenue, avg_won_premium, avg_follow_u
 
 AGENT_SCORECARD_SQL = CLEAN_LEADS_CTE + ", src AS (SELECT * FROM clean_leads)" + scorecard_sql() + "SELECT * FROM card"
 
-CITY_PENETRATION_SQL = CLEAN_LEADS_CTE + f"""
+CITY_PENETRATION_BODY = f"""
 , g AS (SELECT city, COUNT(*) AS leads, {_NW} AS won, {_REV} AS rev, {_AVG_WON} AS aw,
           AVG(premium_amount) AS ap, SUM(premium_amount) AS pot, COUNT(DISTINCT agent_name) AS agents
         FROM clean_leads GROUP BY 1),
@@ -517,12 +535,24 @@ b AS (SELECT city, leads, won, {sql_round(sql_rate('won', 'leads'), 1)} AS conve
 c AS (SELECT *, {sql_round('realised * 100.0 / NULLIF(potential, 0)', 1)} AS penetration,
         potential - realised AS gap,
         {sql_round('AVG(conversion_rate) OVER ()', 1)} AS national_rate,
-        {sql_round('AVG(avg_premium) OVER ()', 0)} AS national_premium FROM b)
-SELECT *, CASE WHEN conversion_rate >= national_rate AND avg_premium >= national_premium THEN 'STAR'
+        {sql_round('AVG(avg_premium) OVER ()', 0)} AS national_premium FROM b),
+cities AS (SELECT *, CASE WHEN conversion_rate >= national_rate AND avg_premium >= national_premium THEN 'STAR'
                WHEN conversion_rate >= national_rate AND avg_premium < national_premium THEN 'VOLUME'
                WHEN conversion_rate < national_rate AND avg_premium >= national_premium THEN 'OPPORTUNITY'
                ELSE 'CHALLENGED' END AS market
-FROM c
+FROM c)
+"""
+CITY_PENETRATION_SQL = CLEAN_LEADS_CTE + CITY_PENETRATION_BODY + "SELECT * FROM cities"
+
+OPPORTUNITY_CITY_AGENTS_SQL = CLEAN_LEADS_CTE + CITY_PENETRATION_BODY + f"""
+, here AS (SELECT l.city, l.agent_name, COUNT(*) AS leads, COUNT(*) FILTER (WHERE l.lead_status = 'Closed Won') AS won
+  FROM clean_leads l JOIN cities c ON c.city = l.city AND c.market = 'OPPORTUNITY'
+  WHERE l.agent_name IS NOT NULL GROUP BY ALL HAVING COUNT(*) >= 5)
+SELECT city, agent_name, leads, won, {sql_rate('won', 'leads')} AS conversion_rate,
+  (SELECT {sql_rate("COUNT(*) FILTER (WHERE o.lead_status = 'Closed Won')", 'COUNT(*)')} FROM clean_leads o
+    WHERE o.agent_name = here.agent_name AND o.city <> here.city) AS elsewhere_rate,
+  DENSE_RANK() OVER (PARTITION BY city ORDER BY {sql_rate('won', 'leads')} DESC) AS rank_in_city
+FROM here
 """
 
 _BAND_SQL = """CASE WHEN follow_up_count = 0 THEN '0' WHEN follow_up_count BETWEEN 1 AND 2 THEN '1-2'

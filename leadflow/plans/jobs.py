@@ -8,17 +8,18 @@ versioned store under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.operators import approx, changes, deals, explore, learning, reports, scoring, validation
+from leadflow.operators import approx, changes, costs, deals, explore, learning, reports, scoring, validation
 from leadflow.functions.text import is_bad_date_text
 from leadflow.operators.cleaning import date_quarantine, impute_leads, null_counts
 from leadflow.plans.cleaned import cleaned_leads, lead_outcomes, run_cleaning
 from leadflow.schema import DEDUPED_COLUMNS
-from leadflow.sources.export import read_deals, read_lead_changes, read_leads
+from leadflow.sources.export import read_deals, read_lead_changes, read_lead_costs, read_leads
 from leadflow.sources.store import TableStore
 
 
@@ -91,6 +92,10 @@ def conversion_by_age_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.conversion_by_age_bin(cleaned_leads(spark, data_dir))
 
 
+def conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.conversion_drivers(cleaned_leads(spark, data_dir))
+
+
 def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.funnel_counts(lead_outcomes(spark, data_dir))
 
@@ -136,6 +141,14 @@ def city_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.city_penetration(cleaned_leads(spark, data_dir))
 
 
+def opportunity_city_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.opportunity_city_agents(cleaned_leads(spark, data_dir))
+
+
+def channel_cost_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.channel_cost_return(cleaned_leads(spark, data_dir), read_lead_costs(spark, data_dir))
+
+
 def followup_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.followup_bands(cleaned_leads(spark, data_dir))
 
@@ -339,10 +352,19 @@ def learned_lead_scores(spark: SparkSession, data_dir: str, cutoff: str = "2025-
     train, _ = learning.split_by_date(clean, cutoff)
     model = learning.fit_lead_model(train)
     store = TableStore.for_input(spark, data_dir)
-    model.write().save(f"{store.location('lead_model')}/m-{uuid.uuid4().hex}")
+    path = f"{store.location('lead_model')}/m-{uuid.uuid4().hex}"
+    model.write().save(path)
+    store.commit("lead_model", time.time_ns(), path)  # ``current_path`` finds the newest model
     return store.write(learning.score_leads(model, learning.open_rows(clean)), "learned_lead_scores")
 
 
+def open_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    """Revenue still to come from open leads by intake month; the model learns from leads before ``cutoff``."""
+    clean = cleaned_leads(spark, data_dir)
+    train, _ = learning.split_by_date(clean, cutoff)
+    return learning.revenue_forecast(clean, learning.fit_lead_model(train), cutoff)
+
+
 def agent_workload_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.agent_workload_balance(lead_state(spark, data_dir))
 

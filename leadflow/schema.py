@@ -83,6 +83,16 @@ DEALS_SCHEMA = T.StructType(
     ]
 )
 
+LEAD_COSTS_SCHEMA = T.StructType(
+    [
+        T.StructField("cost_id", T.LongType(), False),
+        T.StructField("lead_source", T.StringType()),
+        T.StructField("spend_month", T.DateType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("booked_at", T.TimestampType(), False),
+    ]
+)
+
 # The raw columns a de-duplicated lead row keeps.
 DEDUPED_COLUMNS = ("row_no", *DEDUPE_KEY, "lead_date")
 

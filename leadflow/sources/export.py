@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadflow.schema import DEALS_SCHEMA, LEAD_CHANGES_SCHEMA, RAW_LEADS_SCHEMA
+from leadflow.schema import DEALS_SCHEMA, LEAD_CHANGES_SCHEMA, LEAD_COSTS_SCHEMA, RAW_LEADS_SCHEMA
 
 # Cells that mean "no value" in the CRM's exports.
 CSV_NULL_TOKENS = (
@@ -57,10 +57,15 @@ def read_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DEALS_SCHEMA).parquet(table_path(data_dir, "deals"))
 
 
+def read_lead_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketing spend on lead sources, one row per invoice line."""
+    return spark.read.schema(LEAD_COSTS_SCHEMA).parquet(table_path(data_dir, "lead_costs"))
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The CSV files under a path, those with the same first line together."""
     lines = spark.read.text(path).select(
-        "value", F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_path").alias("file"),
+        "value", F.monotonically_increasing_id().alias("at"), F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
     )
     first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))

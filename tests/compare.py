@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("crm_leads", "lead_changes", "deals")
+TABLES = ("crm_leads", "lead_changes", "deals", "lead_costs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from leadflow.schema import DEALS_SCHEMA, LEAD_CHANGES_SCHEMA, RAW_LEADS_SCHEMA
+from leadflow.schema import DEALS_SCHEMA, LEAD_CHANGES_SCHEMA, LEAD_COSTS_SCHEMA, RAW_LEADS_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -78,6 +78,11 @@ def deals(spark, rows: list[dict]):
     return spark.createDataFrame(out, DEALS_SCHEMA)
 
 
+def costs(spark, rows: list[dict]):
+    out = [{"cost_id": i, "lead_source": None, "spend_month": None, "amount": None, "booked_at": T0, **r} for i, r in enumerate(rows)]
+    return spark.createDataFrame([tuple(r[f.name] for f in LEAD_COSTS_SCHEMA.fields) for r in out], LEAD_COSTS_SCHEMA)
+
+
 def cleaned(raw):
     """Cleaned rows of made-up raw rows, with exact medians."""
     from leadflow.operators.cleaning import clean_leads, dedupe_leads, fill_values

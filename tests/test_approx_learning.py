@@ -84,3 +84,16 @@ def test_sketch_merges_across_partitions(spark, sf001):
         return (r[0] is None, r[0] or "")
 
     assert sorted(map(tuple, one), key=key) == sorted(map(tuple, many), key=key)
+
+
+def test_forecast_adds_up_and_predicts_wins_it_has_not_seen(spark, sf001):
+    clean = cleaned_leads(spark, sf001)
+    train, test = learning.split_by_date(clean, "2025-01-01")
+    rows = learning.revenue_forecast(clean, learning.fit_lead_model(train), "2025-01-01").collect()
+    dated = {r.cohort: r for r in rows}
+    assert sum(r.open_leads for r in rows) == learning.open_rows(clean).count() and None in dated
+    assert all(0 <= r.expected_wins <= r.open_leads and 0 <= r.expected_revenue <= r.open_premium for r in rows)
+    assert all((r.actual_wins is None) == (r.predicted_wins is None) == (c is None or c < "2025-01") for c, r in dated.items())
+    actual, predicted = (sum(r[c] or 0 for r in rows) for c in ("actual_wins", "predicted_wins"))
+    assert actual == test.where("label = 1").count()
+    assert abs(predicted - actual) <= 0.05 * actual + 3 * actual**0.5

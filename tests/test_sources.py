@@ -51,3 +51,11 @@ def test_csv_without_a_needed_header_is_refused(spark, scratch):
         f.write("Lead ID,Last Name\nLD1,Rao\n")
     with pytest.raises(ValueError, match="Address - City"):
         read_leads_csv(spark, scratch)
+
+
+def test_csv_paths_may_hold_spaces_and_signs(spark, scratch):
+    folder = os.path.join(scratch, "May export+1 100%25")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "a b+c.csv"), "w") as f:
+        f.write(",".join(CRM_HEADERS) + "\n" + ",".join(["LD1", "Rao"] + [""] * 10) + "\n")
+    assert [r.lead_id for r in read_leads_csv(spark, folder).collect()] == ["LD1"]

@@ -55,23 +55,25 @@ def _most_frequent(value: str, gid: int) -> F.Column:
     return F.min_by(F.when(in_set, v), F.when(in_set, key))
 
 
-def winner_profile(clean: DataFrame) -> DataFrame:
-    """One row: top source, top policy, fixed corridors and average won premium.
+def winner_profile(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row: top source, top policy, fixed corridors and average won premium; with ``by``, one for each of its values.
 
     The won rows are read once: a grouping-sets aggregate counts them by
     source, by policy and in total in the same pass.
     """
     won = clean.where(is_won())
-    g = won.groupingSets([["lead_source"], ["policy_type"], []], "lead_source", "policy_type").agg(
+    sets = [[*by, "lead_source"], [*by, "policy_type"], [*by]]
+    g = won.groupingSets(sets, *by, "lead_source", "policy_type").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("premium_amount").alias("_avg"),
         F.grouping_id().alias("_gid"),
     )
-    return g.agg(
+    return g.groupBy(*by).agg(
         _most_frequent("lead_source", 1).alias("top_source"),
         _most_frequent("policy_type", 2).alias("top_policy"),
         F.max(F.when(F.col("_gid") == 3, F.col("_avg"))).alias("_avg"),
     ).select(
+        *by,
         "top_source",
         "top_policy",
         F.lit(FU_MIN).alias("fu_min"),

@@ -196,6 +196,11 @@ class PartLog:
         records = [(k, f"{path}/_part={k}" if k in filled else None, now) for k in keys]
         self.spark.createDataFrame(records, _PART_SCHEMA).coalesce(1).write.mode("append").json(f"{self.base}/_parts")
 
+    def newest(self, schema: T.StructType, below: int | None = None) -> DataFrame:
+        """The part with the greatest key (under ``below`` when given), for logs whose parts each hold everything."""
+        paths = [p for k, p in self.parts() if p and (below is None or k < below)]
+        return self.spark.read.schema(schema).parquet(paths[-1]) if paths else self.spark.createDataFrame([], schema)
+
     def read(self, schema: T.StructType, below: int | None = None) -> DataFrame:
         """Union of the committed parts (only keys under ``below`` when given)."""
         paths = [p for k, p in self.parts() if p and (below is None or k < below)]

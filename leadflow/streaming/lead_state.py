@@ -3,16 +3,17 @@
 The stream is first reduced to *distinct changes*: a streaming aggregation
 keyed by the change content keeps each change's smallest change_id in
 Spark's state store, so a redelivery, however late, folds into its first
-delivery. Every micro-batch then writes a per-lead summary of the changes
-it touched (see ``leadflow.operators.changes``) as one committed part;
-since summaries merge field by field by change order, the current state is
-the merge of all parts applied to the base leads -- independent of how the
-feed was cut into micro-batches or in which order changes arrived. A
-replayed micro-batch rewrites its own part under the same batch id.
-
-A micro-batch reads nothing but its own changes. The base leads join in
-when the state is asked for, so leads and changes may arrive in any order,
-and stage counts always add up to the leads there are.
+delivery. Every micro-batch then merges the per-lead summary of the changes
+it touched (see ``leadflow.operators.changes``) into the newest one and
+commits the result under its batch id. Summaries merge field by field by
+change order, so the state doesn't depend on how the feed was cut into
+micro-batches or in which order changes arrived, and a replayed micro-batch
+starts from the summary before it.
+
+The state of all leads and the leads per stage are then published as tables,
+so readers are never more than a micro-batch behind. Each costs a pass over
+the leads: choose a trigger that suits their number. Changes of leads that
+the export doesn't have yet wait in the summary and apply once it has them.
 
 No watermark is set: a change counts however late it arrives, so the dedupe
 state is kept for the life of the stream (use the RocksDB state store
@@ -21,6 +22,7 @@ provider on a cluster).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +46,7 @@ STATE_COLUMNS = ("lead_id", "lead_status", "follow_up_count", "premium_amount",
 
 @dataclass
 class LeadStateStream:
-    """Locations of one lead-state stream: checkpoint and summary parts."""
+    """Locations of one lead-state stream: checkpoint and the summaries after each micro-batch."""
 
     checkpoint: str
     summaries: PartLog
@@ -72,18 +74,19 @@ def stage_counts(state: DataFrame) -> DataFrame:
 
 def current_state(base: DataFrame, out: LeadStateStream) -> DataFrame:
     spark = base.sparkSession
-    return apply_summaries(base, merge_summaries(out.summaries.read(_summary_schema(spark))))
-
+    return apply_summaries(base, out.summaries.newest(_summary_schema(spark)))
 
-def run_lead_state_stream(spark: SparkSession, changes_stream: DataFrame, out: LeadStateStream) -> None:
-    """Run the stream over all available changes, then stop (resumable).
 
-    Changes of leads that the export doesn't have yet are kept too, and apply once it has them.
-    """
+def run_lead_state_stream(
+    spark: SparkSession, changes_stream: DataFrame, out: LeadStateStream, committed: Callable[[], object] = lambda: None
+) -> None:
+    """Run the stream over all available changes, then stop (resumable). ``committed`` is called after each micro-batch."""
     distinct = changes_stream.groupBy(*CHANGE_CONTENT).agg(F.min("change_id").alias("change_id"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out.summaries.append(summarize_changes(batch), batch_id)
+        earlier = out.summaries.newest(_summary_schema(spark), below=batch_id)
+        out.summaries.append(merge_summaries(earlier.unionByName(summarize_changes(batch))), batch_id)
+        committed()
 
     query = (
         distinct.writeStream.outputMode("update")
@@ -95,28 +98,31 @@ def run_lead_state_stream(spark: SparkSession, changes_stream: DataFrame, out: L
     query.awaitTermination()
 
 
-def _base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base leads, stored once so the stream and every state read scan the same rows."""
-    run = run_cleaning(spark, data_dir)
-    return run.store.stage(lead_base(run.clean(keep_row_no=True)), "lead_base")
+def publish_state(base: DataFrame, out: LeadStateStream, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Commit the tables ``streamed_lead_state`` and ``streamed_stage_counts`` as of the last micro-batch."""
+    state = store.write(current_state(base, out).select(*STATE_COLUMNS), "streamed_lead_state")
+    return state, store.write(stage_counts(state), "streamed_stage_counts")
 
 
-def _streamed_state(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """State of every lead after all changes that have arrived, under a checkpoint of its own."""
-    out = LeadStateStream.for_input(spark, data_dir, name)
-    run_lead_state_stream(spark, change_feed_stream(spark, data_dir, "lead_changes.parquet"), out)
-    return current_state(_base(spark, data_dir), out)
+def _stream_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """State and stage counts after all changes that have arrived, published after every micro-batch."""
+    out, store = LeadStateStream.for_input(spark, data_dir), TableStore.for_input(spark, data_dir)
+    run = run_cleaning(spark, data_dir)
+    base = run.store.stage(lead_base(run.clean(keep_row_no=True)), "lead_base")  # every micro-batch reads it
+    tables = []
+    stream = change_feed_stream(spark, data_dir, "lead_changes.parquet")
+    run_lead_state_stream(spark, stream, out, lambda: tables.append(publish_state(base, out, store)))
+    return tables[-1] if tables else publish_state(base, out, store)  # without new changes there may be new leads
 
 
 def stream_lead_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lead state after streaming ``lead_changes.parquet``, committed as table ``lead_state``."""
-    state = _streamed_state(spark, data_dir, "lead_state").select(*STATE_COLUMNS)
-    return TableStore.for_input(spark, data_dir).write(state, "lead_state")
+    """Current state of every lead after streaming ``lead_changes.parquet`` of ``data_dir``."""
+    return _stream_changes(spark, data_dir)[0]
 
 
 def stream_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leads per current stage after streaming ``lead_changes.parquet`` of ``data_dir``."""
-    return stage_counts(_streamed_state(spark, data_dir, "funnel_counts"))
+    """Leads per current stage after streaming ``lead_changes.parquet``; goes on from where the state stream stopped."""
+    return _stream_changes(spark, data_dir)[1]
 
 
 # DuckDB statements of the final stream results over ``crm_leads`` and ``lead_changes``.

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from leadflow.operators.changes import apply_lead_changes, lead_base
 from leadflow.plans import ingest
 from leadflow.plans.cleaned import run_cleaning
 from leadflow.sources.export import read_lead_changes, read_leads
-from leadflow.sources.store import PartLog
+from leadflow.sources.store import PartLog, TableStore
 from leadflow.streaming import intake, lead_state
 from leadflow.streaming.sources import change_feed_stream, export_stream
 
@@ -151,3 +153,31 @@ def test_changes_that_come_before_their_lead_count_once_it_arrives(spark, sf0001
     counts = lead_state.stream_funnel_counts(spark, scratch)
     assert _same(counts, lead_state.stage_counts(want))
     assert counts.agg(F.sum("leads")).first()[0] > before
+
+
+def test_tables_are_up_to_date_after_every_micro_batch(spark, sf0001, scratch):
+    run = run_cleaning(spark, sf0001)
+    base = run.store.stage(lead_base(run.clean(keep_row_no=True)), "lead_base_test")
+    feed = read_lead_changes(spark, sf0001)
+    source = os.path.join(scratch, "feed")
+    os.mkdir(source)
+    for i in range(2):
+        feed.where(F.col("change_id") % 2 == i).coalesce(1).write.parquet(f"{source}/lead_changes_{i}.parquet")
+    out, store = lead_state.LeadStateStream.at(spark, os.path.join(scratch, "state")), TableStore(spark, os.path.join(scratch, "tables"))
+
+    def stop_after_one():
+        lead_state.publish_state(base, out, store)
+        raise RuntimeError("the job is stopped")
+
+    def check(changes):
+        want = apply_lead_changes(base, changes).select(*lead_state.STATE_COLUMNS)
+        assert _same(store.read("streamed_lead_state"), want)
+        assert _same(store.read("streamed_stage_counts"), lead_state.stage_counts(want))
+
+    stream = change_feed_stream(spark, source, files_per_trigger=1)
+    with pytest.raises(StreamingQueryException):
+        lead_state.run_lead_state_stream(spark, stream, out, stop_after_one)
+    check(spark.read.parquet(f"{source}/lead_changes_0.parquet"))
+    # The stopped micro-batch runs again, then the other one.
+    lead_state.run_lead_state_stream(spark, stream, out, lambda: lead_state.publish_state(base, out, store))
+    check(feed)

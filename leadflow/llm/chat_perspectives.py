@@ -10,7 +10,7 @@ that count for the loss, which are the assistant's own words and the end mark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -19,9 +19,9 @@ START, END = "<|im_start|>", "<|im_end|>"
 OUTSIDE = ("system", "tool")
 
 
-def speaker_name(speaker: Column) -> Column:
+def header_name(speaker: Column) -> Column:
     """A speaker as it can stand in a header; without a name it is ``unknown``."""
-    name = F.regexp_replace(F.trim(F.coalesce(speaker, F.lit(""))), r"[^\p{L}\p{N}_.-]+", "_")
+    name = F.regexp_replace(speaker, r"[^\p{L}\p{M}\p{N}_.-]+", "_")
     return F.when(name == "", F.lit("unknown")).otherwise(name)
 
 
@@ -40,37 +40,49 @@ def rotate_perspectives(
     rows, in order of speaker and text). ``mask_start`` and ``mask_end`` are
     character offsets into ``rendered``, null where nothing is trained.
 
+    Speakers are told apart as they are written, but for spaces around them. If
+    two of a conversation would have the same header name, the later ones in
+    alphabetical order are numbered: ``Ann_Lee`` and ``Ann_Lee~2``.
+
     A null text is an empty message, a null speaker takes part as ``unknown``,
     and header marks inside a text are broken up so that they can't end a
     message. A conversation held only by outside roles has no participant and
     gives no rows.
 
-    Participants are distinct names per conversation, found by a pre-aggregated
+    Participants are distinct speakers per conversation, found by a pre-aggregated
     count; joining them to the turns multiplies a conversation by its number of
     participants, which is what the renditions consist of.
     """
     said = turns.select(
         F.col(conversation).alias("conversation"),
         F.col(turn).alias("position"),
-        speaker_name(F.col(speaker)).alias("speaker"),
+        F.trim(F.coalesce(F.col(speaker), F.lit(""))).alias("speaker"),
         F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >").alias("said"),
     )
-    participants = (
+    same_name = Window.partitionBy("conversation", "name").orderBy("speaker")
+    named = (
         said.filter(~F.col("speaker").isin(*outside))
-        .select("conversation", F.col("speaker").alias("perspective"))
+        .select("conversation", "speaker")
         .distinct()
+        .withColumn("name", header_name(F.col("speaker")))
+        .withColumn("place", F.row_number().over(same_name))
+        .withColumn("name", F.when(F.col("place") == 1, F.col("name")).otherwise(F.concat_ws("~", "name", "place")))
+        .drop("place")
     )
-    own = F.col("speaker") == F.col("perspective")
+    said = said.join(named, ["conversation", "speaker"], "left")
+    participants = named.select("conversation", F.col("name").alias("perspective"))
+    own = F.col("trained")
     role = (
         F.when(own, F.lit("assistant")).when(F.col("speaker").isin(*outside), F.col("speaker")).otherwise(F.lit("user"))
     )
-    name = F.when(F.col("role") == "user", F.col("speaker"))
+    name = F.when(F.col("role") == "user", F.col("name"))
     header = F.concat(
         F.lit(START), F.col("role"), F.coalesce(F.concat(F.lit(" name="), F.col("name")), F.lit("")), F.lit("\n")
     )
     rendered = F.concat("header", "said", F.lit(f"{END}\n"))
     return (
         said.join(participants, "conversation")
+        .withColumn("trained", F.coalesce(F.col("name") == F.col("perspective"), F.lit(False)))
         .withColumn("role", role)
         .withColumn("name", name)
         .withColumn("header", header)
@@ -81,7 +93,7 @@ def rotate_perspectives(
             "role",
             "name",
             rendered.alias("rendered"),
-            own.alias("trained"),
+            "trained",
             F.when(own, F.length("header")).alias("mask_start"),
             F.when(own, F.length("header") + F.length("said") + len(END)).alias("mask_end"),
         )

@@ -1,12 +1,17 @@
 """Benchmark decontamination with one automaton over word sequences.
 
-Test items (questions, answers) are normalised to words and cut into windows
-of ``window`` consecutive words; an item with fewer words is one window. Each
-distinct benchmark word gets a character of its own, so a window becomes a
-short string, and one Aho-Corasick automaton holds them all. A document is
-coded the same way (a word no item uses becomes ``\\0``) and scanned once;
-match positions are word positions, which map back to characters of the
-original text.
+Test items (questions, answers) are normalised to words. A window of ``window``
+consecutive item words marks a text that repeats it; an item with fewer words is
+one window. Each distinct benchmark word gets a character of its own, so an item
+becomes a short string, and a document is coded the same way (a word no item
+uses becomes ``\\0``).
+
+One Aho-Corasick automaton holds every item in seeds of half a window, end to
+end: whatever window a document repeats, one whole seed lies within it. Seeds
+found in the one scan of a document grow in both directions as far as document
+and item agree. The automaton thus has about a node per benchmark word, where
+the windows themselves would need thirteen. Word positions map back to
+characters of the original text.
 """
 
 from __future__ import annotations
@@ -48,27 +53,62 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISE).split()
 
 
-@lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str | None, bytes], ...], window: int):
-    """(word -> character, automaton) for these items; kept by a worker between tasks."""
-    codes: dict[bytes, str] = {}
-    owners: dict[str, set[str]] = {}
-    for item_id, text in items:
-        coded = []
-        for word in words_of(text):
-            if word not in codes:
-                n = len(codes) + 1
-                codes[word] = chr(n if n < 0xD800 else n + 0x800)  # skips the surrogates
-            coded.append(codes[word])
-        for i in range(max(1, len(coded) - window + 1) if coded else 0):
-            owner = owners.setdefault("".join(coded[i : i + window]), set())
+class Passages:
+    """The windows of some benchmark items, ready to be found in texts."""
+
+    def __init__(self, items: tuple[tuple[str | None, bytes], ...], window: int):
+        self.codes: dict[bytes, str] = {}
+        self.window = window
+        owners: dict[str, set[str]] = {}
+        for item_id, text in items:
+            ids = owners.setdefault("".join(map(self._code, words_of(text))), set())
             if item_id is not None:
-                owner.add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, ids in owners.items():
-        automaton.add_word(pattern, (len(pattern), ids))
-    automaton.make_automaton()
-    return codes, automaton if owners else None
+                ids.add(item_id)
+        step = (window + 1) // 2
+        seeds: dict[str, list[tuple[int, str, set[str]]]] = {}
+        for item, ids in owners.items():
+            size = step if len(item) >= window else max(1, len(item))
+            for i in range(0, len(item) - size + 1, size):
+                seeds.setdefault(item[i : i + size], []).append((i, item, ids))
+        self.automaton = ahocorasick.Automaton() if seeds else None
+        for seed, places in seeds.items():
+            self.automaton.add_word(seed, (len(seed), places))
+        if seeds:
+            self.automaton.make_automaton()
+
+    def _code(self, word: bytes) -> str:
+        if word not in self.codes:
+            n = len(self.codes) + 1
+            self.codes[word] = chr(n if n < 0xD800 else n + 0x800)  # skips the surrogates
+        return self.codes[word]
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """Ranges of words (first, last) that repeat windows, and the ids of the items they come from."""
+        ranges, found, done = [], set(), {}
+        if not self.automaton or not words:
+            return ranges, found
+        text = "".join([self.codes.get(w, "\0") for w in words])
+        for end, (size, places) in self.automaton.iter(text):
+            for i, item, ids in places:
+                shift = end - size + 1 - i  # where the item would begin in the text
+                if done.get((item, shift), -1) >= end:
+                    continue
+                first, last = end - size + 1, end
+                while first > max(shift, 0) and text[first - 1] == item[first - 1 - shift]:
+                    first -= 1
+                while last + 1 < min(shift + len(item), len(text)) and text[last + 1] == item[last + 1 - shift]:
+                    last += 1
+                done[item, shift] = last
+                if last - first + 1 >= min(self.window, len(item)):
+                    ranges.append((first, last))
+                    found |= ids
+        return ranges, found
+
+
+@lru_cache(maxsize=1)
+def _passages(items: tuple[tuple[str | None, bytes], ...], window: int) -> Passages:
+    """The passages of these items; a worker keeps them between tasks."""
+    return Passages(items, window)
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -93,17 +133,14 @@ def _character_spans(text: bytes, ranges: list[tuple[int, int]]) -> list[dict]:
     ]
 
 
-def scan_text(text: bytes | None, before: dict | None, items: tuple, window: int) -> dict:
+def scan_text(text: bytes | None, before: dict | None, passages: Passages) -> dict:
     """Contamination of one text, added to what earlier item blocks found in it."""
     text = text or b""
-    codes, automaton = _automaton(items, window)
     words = words_of(text)
-    ranges = [(r["first"], r["last"]) for r in before["word_ranges"]] if before else []
-    found = set(before["items"]) if before else set()
-    if automaton and words:
-        for last, (length, ids) in automaton.iter("".join([codes.get(w, "\0") for w in words])):
-            ranges.append((last - length + 1, last))
-            found |= ids
+    ranges, found = passages.find(words)
+    if before:
+        ranges += [(r["first"], r["last"]) for r in before["word_ranges"]]
+        found |= set(before["items"])
     ranges = _merged(ranges)
     return {
         "n_words": len(words),
@@ -114,10 +151,10 @@ def scan_text(text: bytes | None, before: dict | None, items: tuple, window: int
     }
 
 
-def _scanner(items: tuple, window: int):
+def _scanner(items, window: int):
     def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), before.to_pylist())
-        return pa.array([scan_text(t, b, items, window) for t, b in rows], _ARROW)
+        passages = _passages(items.value, window)
+        return pa.array([scan_text(t.as_py(), b.as_py(), passages) for t, b in zip(texts, before)], _ARROW)
 
     return F.arrow_udf(scan, RESULT).asNondeterministic()  # so that a later filter doesn't run it twice
 
@@ -129,7 +166,7 @@ def find_contamination(
     item_id: str = "item_id",
     item_text: str = "text",
     window: int = WINDOW,
-    block_bytes: int = 1 << 20,
+    block_bytes: int = 16 << 20,
     output: str = "contamination",
 ) -> DataFrame:
     """Add a column that tells which benchmark items a text contains, and where.
@@ -140,9 +177,8 @@ def find_contamination(
     words; an item without words matches nothing; items that share an id count
     as one, and an item whose id is null marks words but isn't listed.
 
-    An automaton holds at most about ``block_bytes`` of benchmark text (a
-    single longer item makes a block of its own), so workers need the same
-    memory for any benchmark. A larger benchmark is scanned for block by
+    One scan finds up to ``block_bytes`` of benchmark text, some 200 MB in a
+    worker's memory. Only a still larger benchmark is scanned for block by
     block, with the findings so far checkpointed in between.
     """
     size = F.coalesce(F.octet_length(item_text), F.lit(0)).cast("long")
@@ -157,7 +193,8 @@ def find_contamination(
         # One block of the benchmark, of bounded size.
         items = rows.filter(block == k) if n_blocks > 1 else rows
         items = tuple(sorted({(r[0], bytes(r[1])) for r in items.collect() if r[1]}, key=str))
-        found = found.withColumn(output, _scanner(items, window)(F.col(text).cast("binary"), F.col(output)))
+        shared = documents.sparkSession.sparkContext.broadcast(items)
+        found = found.withColumn(output, _scanner(shared, window)(F.col(text).cast("binary"), F.col(output)))
     return found
 
 

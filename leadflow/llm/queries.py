@@ -21,7 +21,7 @@ from leadflow.llm import (
     sharding,
     warc,
 )
-from leadflow.sources.store import TableStore
+from leadflow.sources.store import PartLog, TableStore
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,7 +102,7 @@ def _count_kind(found: str, kind: str) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: secrets of each kind and their places, from an up-to-date scan ledger."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    ledger = TableStore.for_input(spark, data_dir, area="secret_ledger")
+    ledger = PartLog(spark, TableStore.shared(spark, "secret_ledger").location("scanned"))
     found = secret_ledger.scan_versions(documents, ledger)
     kinds = [rule.kind for rule in secret_ledger.RULES]
     order = F.array(*map(F.lit, kinds))

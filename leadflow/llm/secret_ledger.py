@@ -13,12 +13,13 @@ Everything runs as Spark SQL expressions.
 from __future__ import annotations
 
 import hashlib
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.sources.store import TableStore
+from leadflow.sources.store import PartLog
 
 
 @dataclass(frozen=True)
@@ -110,26 +111,28 @@ def scan_new_content(versions: DataFrame, ledger: DataFrame | None, rules: tuple
     return contents.select("blob", F.inline(F.array_compact(F.array(*scans))))
 
 
-def scan_versions(
-    versions: DataFrame, store: TableStore, text: str = "text", rules: tuple[Rule, ...] = RULES, name: str = "ledger"
-) -> DataFrame:
-    """Add ``findings`` to every row, scanning only what the ledger in ``store`` lacks.
+LEDGER = f"blob binary, rule_version string, findings {FINDINGS}"
 
-    A null text is an empty one. The run's new pairs are committed to the ledger
-    before the findings are joined back, so a later run starts from them.
+
+def scan_versions(versions: DataFrame, ledger: PartLog, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Replace ``text`` by ``findings`` in every row, scanning only what ``ledger`` lacks.
+
+    A null text is an empty one. The run's new pairs are appended to the ledger
+    before the findings are joined back, so a later run starts from them, also
+    one over other tables. All other columns are kept, whatever their names; one
+    named ``findings`` is replaced.
     """
-    addressed = versions.withColumn("blob", F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))
-    known = store.read(name)
-    fresh = scan_new_content(addressed.select("blob", F.coalesce(F.col(text), F.lit("")).alias("text")), known, rules)
-    ledger = store.write(fresh if known is None else known.unionByName(fresh), name)
+    content = F.coalesce(F.col(text), F.lit(""))
+    kept = [c for c in versions.columns if c not in (text, "findings")]
+    addressed = versions.withColumn("__blob", F.unhex(F.sha2(content, 256)))
+    contents = addressed.select(F.col("__blob").alias("blob"), content.alias("text"))
+    fresh = scan_new_content(contents, ledger.read(LEDGER) if ledger.last_key() is not None else None, rules)
+    ledger.append(fresh, time.time_ns())
     found = (
-        ledger.filter(F.col("rule_version").isin(*[rule.version for rule in rules]) & (F.size("findings") > 0))
-        .groupBy("blob")
-        .agg(F.flatten(F.collect_list("findings")).alias("findings"))
-    )
-    return (
-        addressed.drop(text)
-        .join(found, "blob", "left")
-        .withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
-        .drop("blob")
+        ledger.read(LEDGER)
+        .filter(F.col("rule_version").isin(*[rule.version for rule in rules]) & (F.size("findings") > 0))
+        .groupBy(F.col("blob").alias("__blob"))
+        .agg(F.flatten(F.collect_list("findings")).alias("__findings"))
     )
+    findings = F.coalesce("__findings", F.array().cast(FINDINGS)).alias("findings")
+    return addressed.select(*kept, "__blob").join(found, "__blob", "left").select(*kept, findings)

@@ -31,8 +31,20 @@ ID = "urn:page:"
 _GZIP = 31  # window bits that select the gzip format
 
 
+# How Spark's addresses of shared folders begin, and what opens the same folder here.
+PREFIXES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
+
+
+def local_address(path: str) -> str:
+    """An address that Spark uses, as PyArrow knows it."""
+    for spark, own in PREFIXES.items():
+        if path.startswith(spark):
+            return own + path.removeprefix(spark).lstrip("/")
+    return path
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(local_address(path))
 
 
 def _clean(value: object) -> str:

@@ -45,6 +45,27 @@ def test_contamination_is_the_same_in_blocks(spark):
     assert kept.columns == documents.columns and kept.count() == documents.count()
 
 
+def test_passages_equal_a_search_for_every_window():
+    rng = np.random.default_rng(11)
+    items = [(f"q{i}", " ".join(rng.choice(list("abc"), rng.integers(0, 40)))) for i in range(60)]
+    passages = decontamination.Passages(tuple((i, t.encode()) for i, t in items), 5)
+    windows = collections.defaultdict(set)
+    for item_id, text in items:
+        words = text.split()
+        for i in range(max(1, len(words) - 4) if words else 0):
+            windows[tuple(words[i : i + 5])].add(item_id)
+    for _ in range(40):
+        words = rng.choice(list("abcde"), 80, p=[0.3, 0.3, 0.3, 0.05, 0.05]).tolist()
+        hit, ids = set(), set()
+        for size in range(1, 6):
+            for i in range(len(words) - size + 1):
+                if (found := windows.get(tuple(words[i : i + size]))) is not None:
+                    hit |= set(range(i, i + size))
+                    ids |= found
+        ranges, items_found = passages.find([w.encode() for w in words])
+        assert {i for first, last in ranges for i in range(first, last + 1)} == hit and items_found == ids
+
+
 # ------------------------------------------------------------------- byte BPE
 def test_tokens_equal_the_reference_encoder_and_decode_to_the_text(spark):
     ranks = byte_bpe.rank_file(spark)

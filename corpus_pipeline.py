@@ -44,6 +44,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``."""
     redacted = personal_data.redact_personal_data(docs, personal_data.fit_spans(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -71,9 +71,13 @@ class TableStore:
 
     @classmethod
     def for_input(cls, spark: SparkSession, data_dir: str, area: str = "tables") -> "TableStore":
+        return cls.shared(spark, f"{dataset_key(data_dir)}/{area}")
+
+    @classmethod
+    def shared(cls, spark: SparkSession, area: str) -> "TableStore":
+        """Tables that serve all input folders."""
         namespace = spark.conf.get(NAMESPACE_CONF, None) or "default"
-        key = f"{namespace}/{dataset_key(data_dir)}"
-        return cls(spark, f"{storage_root(spark)}/leadflow-{LAYOUT}/{key}/{area}")
+        return cls(spark, f"{storage_root(spark)}/leadflow-{LAYOUT}/{namespace}/{area}")
 
     def location(self, name: str) -> str:
         return f"{self.base}/{name}"

@@ -13,8 +13,10 @@ documents form groups, of which the one with the smallest id is kept.
    the member with the fewest values of its own, on full sets. Members that
    aren't linked with the centre can still be linked with each other; but then
    both differ from the centre in some of the same shingles, and only documents
-   that share such a difference are paired, estimated and verified. A group of
-   near copies thus costs in proportion to its size.
+   that share such a difference are paired, estimated and verified. Where many
+   are left, as with several versions of one template, they get a centre of
+   their own first, again and again. A group of near copies thus costs in
+   proportion to its size.
 
 Full sets decide every link. A pair of similarity 0.85 escapes step 2 with a
 probability of about one in a million, and a more similar one more rarely.
@@ -23,6 +25,7 @@ probability of about one in a million, and a more similar one more rarely.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 from math import comb
 
 import numpy as np
@@ -41,6 +44,9 @@ _DIFFER = (100 - PERCENT) / (100 + PERCENT)
 # Groups with more members than this get a second look at their centre.
 CROWD = 32
 
+# Members left over by a centre get another one while each round links this share of them.
+PROGRESS = 0.1
+
 # Ids up to this number are broadcast (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -199,6 +205,28 @@ def _better_centres(compared: DataFrame) -> DataFrame:
     return nearer.groupBy("centre").agg(F.min(F.struct(off.alias("off"), "id"))["id"].alias("better"))
 
 
+def _regrouped(compared: DataFrame, whole: DataFrame, stage) -> DataFrame:
+    """``compared`` with further centres for large groups of members that aren't linked with theirs.
+
+    ``moved`` marks the rows of such members under their old centre: two of them
+    meet under the new one. A group ends when few are left, or when a new centre
+    links so few that its members have little in common.
+    """
+    layers, groups = [], compared
+    while True:
+        unlinked = F.count_if(~F.col("linked")).alias("left")
+        chosen = F.min(F.when(~F.col("linked"), F.struct(F.xxhash64("id"), "id")))["id"].alias("next")
+        sizes = groups.groupBy("centre").agg(unlinked, F.count(F.lit(1)).alias("members"), chosen)
+        progress = F.lit(True) if not layers else F.col("members") - F.col("left") >= PROGRESS * F.col("members")
+        crowds = stage(sizes.filter((F.col("left") > CROWD) & progress).select("centre", "next"), "further_centres")
+        if crowds.isEmpty():
+            return reduce(DataFrame.unionByName, [*layers, groups.withColumn("moved", F.lit(False))])
+        marked = groups.join(crowds, "centre", "left").withColumn("moved", ~F.col("linked") & F.col("next").isNotNull())
+        layers.append(marked.drop("next"))
+        members = marked.filter("moved and id != next").select("id", F.col("next").alias("centre"))
+        groups = stage(_differences(members, whole), "compared_further")
+
+
 def links(documents: DataFrame, sets: DataFrame, stage, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Verified links (a, b) that connect all linked documents; ``sets`` has distinct sets."""
     members = stage(overlapping_sketches(sets, stage), "members")
@@ -210,6 +238,7 @@ def links(documents: DataFrame, sets: DataFrame, stage, key: str = "doc_id", tex
     again = members.join(moved, "centre").select(F.explode(F.array("id", "centre")).alias("id"), F.col("better").alias("centre"))
     second = _differences(again.filter("id != centre").distinct(), whole)
     compared = stage(first.join(moved, "centre", "left_anti").unionByName(second), "compared_again")
+    compared = _regrouped(compared, whole, stage)
 
     # Least number of differences from the centre that a linked partner shares: as the one with
     # fewer differences, and as the one with more. Partners of a member linked with the centre are not.
@@ -221,13 +250,14 @@ def links(documents: DataFrame, sets: DataFrame, stage, key: str = "doc_id", tex
         places = d - F.greatest(F.lit(1), F.ceil(F.greatest(least, other) - 1e-6)).cast("int") + 1
         # Shingles that the centre lacks come first: few members share them.
         kept = F.slice(F.concat("added", "removed"), 1, F.greatest(places, F.lit(0)))
-        return compared.select("centre", "id", "n", "d", "linked", F.explode(kept).alias("value"))
+        return compared.select("centre", "id", "n", "d", "linked", "moved", F.explode(kept).alias("value"))
 
-    one = differences(d - spread / 2).select("centre", "value", *[F.col(x).alias(f"{x}1") for x in ("id", "n", "d", "linked")])
+    one = differences(d - spread / 2).select("centre", "value", *[F.col(x).alias(f"{x}1") for x in ("id", "n", "d", "linked", "moved")])
     two = differences(d - spread)
     meets = (
         ((F.col("d1") < d) | ((F.col("d1") == d) & (F.col("id1") < F.col("id"))))
         & ~(F.col("linked1") & F.col("linked"))
+        & ~(F.col("moved1") & F.col("moved"))
         & (d - F.col("d1") <= _DIFFER * (n + F.col("n1")) + 1e-6)
         & (100 * F.least("n1", "n") >= PERCENT * F.greatest("n1", "n"))
     )

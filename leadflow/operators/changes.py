@@ -176,7 +176,8 @@ def negotiation_ageing(
     ``created`` holds lead_id and created_time of each lead's latest export
     row; it dates leads that were in Negotiation before any change.
     """
-    steps = status_steps(base, changes)
+    current = state.where(holds_value(F.col("lead_status"), NEGOTIATION))
+    steps = status_steps(base.join(current.select("lead_id"), "lead_id", "left_semi"), changes)
     entered = (
         steps.where(
             F.col("has_prev")
@@ -190,7 +191,6 @@ def negotiation_ageing(
         as_of_df = changes.agg(F.max("changed_at").alias("_as_of"))
     else:
         as_of_df = state.sparkSession.range(1).select(as_of.cast("timestamp").alias("_as_of"))
-    current = state.where(holds_value(F.col("lead_status"), NEGOTIATION))
     j = (
         current.join(entered, "lead_id", "left")
         .join(created, "lead_id", "left")

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.operators import approx, changes, costs, deals, explore, learning, reports, scoring, validation
+from leadflow.operators import approx, changes, costs, deals, explore, learning, reports, scoring, spelling, validation
 from leadflow.functions.text import is_bad_date_text
 from leadflow.operators.cleaning import date_quarantine, impute_leads, null_counts
 from leadflow.plans.cleaned import cleaned_leads, lead_outcomes, run_cleaning
@@ -79,6 +79,13 @@ def clean_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
+def harmonise_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned leads with one spelling for each category value; written with the table of replaced spellings."""
+    clean, store = cleaned_leads(spark, data_dir), TableStore.for_input(spark, data_dir)
+    spellings = store.write(spelling.replaced_spellings(clean), "replaced_spellings")
+    return store.write(spelling.harmonise_categories(clean, spellings), "harmonised_leads")
+
+
 # --------------------------------------------------------------- exploration
 def conversion_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.conversion_overall(lead_outcomes(spark, data_dir))
@@ -301,7 +308,7 @@ def stage_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negotiation_ageing(spark: SparkSession, data_dir: str, as_of: str | None = None, days: int = 15) -> DataFrame:
     run, base, feed = _change_inputs(spark, data_dir)
-    state = changes.apply_lead_changes(base, feed)
+    state = run.store.stage(changes.apply_lead_changes(base, feed), "lead_state")
     latest = run.raw.select("lead_id", "row_no", "created_time")
     created = latest.groupBy("lead_id").agg(F.max_by("created_time", "row_no").alias("created_time"))
     when = None if as_of is None else F.lit(as_of)
@@ -321,6 +328,11 @@ def booked_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return deals.booked_revenue_by_month(read_deals(spark, data_dir))
 
 
+def cohort_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = changes.lead_base(lead_outcomes(spark, data_dir))
+    return deals.cohort_maturity(base, read_deals(spark, data_dir))
+
+
 def deal_premium_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return deals.deal_premium_mismatch(cleaned_leads(spark, data_dir), read_deals(spark, data_dir))
 

@@ -1,15 +1,15 @@
 """Learned lead scores with Spark ML.
 
-Training and scoring run as distributed Spark ML stages (indexers, one-hot
-encoders, a vector assembler and logistic regression); only the model's few
-coefficients ever reach the driver.
+Training and scoring run as distributed Spark ML stages (a feature hasher, a
+scaler and logistic regression); only the model's coefficients, whose number is
+fixed, ever reach the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ PROFILE_FEATURES = ("source", "policy", "follow_up", "age", "premium")
 
 CATEGORICAL = ("lead_source", "policy_type", "agent_name", "city")
 NUMERIC = ("age", "premium_amount", "follow_up_count")
+HASHED_FEATURES = 1 << 14
 
 
 def closed_rows(clean: DataFrame) -> DataFrame:
@@ -62,23 +63,17 @@ def weights_frame(spark, model) -> DataFrame:
 
 
 def lead_model_pipeline() -> Pipeline:
-    """An indexer and one-hot encoders for categories, scaled numbers, logistic regression."""
-    indexer = StringIndexer(
-        inputCols=list(CATEGORICAL),
-        outputCols=[f"{c}_idx" for c in CATEGORICAL],
-        handleInvalid="keep",
-        stringOrderType="frequencyDesc",
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
-    )
+    """Hashed categories, scaled numbers, logistic regression.
+
+    Hashing needs no list of the values, so columns with millions of spellings
+    cost no more than clean ones. Rare values may share a feature.
+    """
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="categories", numFeatures=HASHED_FEATURES)
     numbers = VectorAssembler(inputCols=[f"{c}_num" for c in NUMERIC], outputCol="numbers", handleInvalid="keep")
     scaler = StandardScaler(inputCol="numbers", outputCol="numbers_scaled", withMean=True, withStd=True)
-    features = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["numbers_scaled"], outputCol="features"
-    )
+    features = VectorAssembler(inputCols=["categories", "numbers_scaled"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[indexer, encoder, numbers, scaler, features, lr])
+    return Pipeline(stages=[hasher, numbers, scaler, features, lr])
 
 
 def model_inputs(rows: DataFrame) -> DataFrame:

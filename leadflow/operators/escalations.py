@@ -9,7 +9,6 @@ from leadflow.functions.measures import holds_value, is_open
 from leadflow.operators.changes import FIELDS
 from leadflow.operators.history import HISTORY_CTE, lead_events, state_periods
 from leadflow.schema import NEGOTIATION
-from leadflow.sources.store import storage_root
 
 TOUCHES, AGE = "TOUCHES", "AGE"
 ALERT_KEY = ("lead_id", "entered_at", "reason")
@@ -26,8 +25,7 @@ def escalations(base: DataFrame, changes: DataFrame, touches: int = 8, days: int
     An AGE alert of a running stay is listed before it is due, as it comes true
     unless the lead changes; ``raised`` tells what holds at a given time.
     """
-    storage_root(base.sparkSession)  # makes sure a reliable checkpoint folder is set
-    events = lead_events(base, changes).checkpoint()
+    events = lead_events(base, changes)
     stays = state_periods(events, lambda state: state["lead_status"])
 
     # Each stay marks its start and, in Negotiation, the time at which it has lasted too long.
@@ -40,7 +38,7 @@ def escalations(base: DataFrame, changes: DataFrame, touches: int = 8, days: int
     ).select("lead_id", "at", "deleted_at", F.struct("entered_at", "resolved_at", "aged").alias("stay"))
     fields = (*FIELDS, "stay")
     points = events.unionByName(marked, allowMissingColumns=True).groupBy("lead_id", "at")
-    points = points.agg(*[F.max(c).alias(c) for c in ("deleted_at", *fields)])
+    points = points.agg(*[F.max(c).alias(c) for c in ("deleted_at", *fields)]).checkpoint()
 
     watched = lambda state: F.struct(state["stay"].alias("stay"), (state["follow_up_count"] > touches).alias("busy"))
     periods = state_periods(points, watched, fields)

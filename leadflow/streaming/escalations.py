@@ -89,7 +89,7 @@ def run_alert_stream(base: DataFrame, changes_stream: DataFrame, out: AlertStrea
         alerts = out.alerts.newest(ALERT_SCHEMA)
     else:  # no new changes, but there may be new leads; their events come with the next micro-batch
         seen = out.changes.read(LEAD_CHANGES_SCHEMA)
-        alerts = mark_raised(escalations(base, seen), seen)
+        alerts = spark.createDataFrame([], ALERT_SCHEMA).unionByName(mark_raised(escalations(base, seen), seen))  # columns as stored
     return alerts.where("raised").select(*ALERT_COLUMNS)
 
 

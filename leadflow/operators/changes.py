stream_escalations: find alerts in one pass over the periods of leads

Symptom: the query shuffles 684 MB for 80 MB of leads and changes.
Evidence: events are stored once joined, so they are shuffled again for each of two passes over the periods, and to merge the marks that the first pass makes for the second.
Fix: periods now also tell how long the stage around them lasts, which is all the second pass was for, and for alerts the windows run in the tasks where events were joined; only the alerts found are shuffled. Other queries on lead history still store the events first, as their tasks would need more memory otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1322 -> 1035 s, shuffle 6.90 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 5179 -> 3714 s, shuffle 41.28 -> 26.75 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 12.77 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1348 -> 982 s, shuffle 6.90 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.05 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -23,6 +23,7 @@ from leadflow.functions.measures import holds_value, is_open
 from leadflow.operators.cleaning import CLEAN_LEADS_CTE
 from leadflow.operators.ordering import with_positions
 from leadflow.schema import CLEAN_COLUMNS, NEGOTIATION, PREMIUM_TYPE
+from leadflow.sources.store import storage_root
 
 FIELDS = ("lead_status", "follow_up_count", "premium_amount", "agent_name")
 
@@ -101,6 +102,13 @@ def known_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.join(base.select("lead_id"), "lead_id", "left_semi")
 
 
+def long_leads(changes: DataFrame, size: int) -> DataFrame:
+    """Leads with more than ``size`` changes: at most one for every ``size`` changes, so few at any size of the feed."""
+    storage_root(changes.sparkSession)  # makes sure a reliable checkpoint folder is set
+    counts = changes.groupBy("lead_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > size).select("lead_id").checkpoint()
+
+
 def apply_lead_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_summaries(base, summarize_changes(distinct_changes(known_changes(base, changes))))
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.measures import holds_value, is_open
-from leadflow.operators.changes import FIELDS
-from leadflow.operators.history import HISTORY_CTE, lead_events, state_periods
+from leadflow.operators.history import HISTORY_CTE, lead_events, state_periods, whole_state
 from leadflow.schema import NEGOTIATION
 
 TOUCHES, AGE = "TOUCHES", "AGE"
@@ -25,30 +24,19 @@ def escalations(base: DataFrame, changes: DataFrame, touches: int = 8, days: int
     An AGE alert of a running stay is listed before it is due, as it comes true
     unless the lead changes; ``raised`` tells what holds at a given time.
     """
-    events = lead_events(base, changes)
-    stays = state_periods(events, lambda state: state["lead_status"])
-
-    # Each stay marks its start and, in Negotiation, the time at which it has lasted too long.
-    due = F.timestamp_micros(F.unix_micros("valid_from") + F.lit(days * 86_400_000_000))
-    overdue = holds_value(F.col("lead_status"), NEGOTIATION) & (F.col("valid_to").isNull() | (due < F.col("valid_to")))
-    mark = lambda at, aged: F.struct(at.alias("at"), F.lit(aged).alias("aged"))
-    marks = F.array_compact(F.array(mark(F.col("valid_from"), False), F.when(overdue, mark(due, True))))
-    marked = stays.select(
-        "lead_id", "deleted_at", F.col("valid_from").alias("entered_at"), F.col("valid_to").alias("resolved_at"), F.inline(marks)
-    ).select("lead_id", "at", "deleted_at", F.struct("entered_at", "resolved_at", "aged").alias("stay"))
-    fields = (*FIELDS, "stay")
-    points = events.unionByName(marked, allowMissingColumns=True).groupBy("lead_id", "at")
-    points = points.agg(*[F.max(c).alias(c) for c in ("deleted_at", *fields)]).checkpoint()
-
-    watched = lambda state: F.struct(state["stay"].alias("stay"), (state["follow_up_count"] > touches).alias("busy"))
-    periods = state_periods(points, watched, fields)
-    reasons = F.array(F.when(F.col("follow_up_count") > touches, TOUCHES), F.when(F.col("stay.aged"), AGE))
-    first = F.min(F.struct(F.col("valid_from").alias("raised_at"), "agent_name", "premium_amount")).alias("first")
+    periods = state_periods(lead_events(base, changes, store=False), whole_state, within=lambda state: state["lead_status"])
+    due = F.timestamp_micros(F.unix_micros("since") + F.lit(days * 86_400_000_000))
+    ends_later = F.col("valid_to").isNull() | (due < F.col("valid_to"))
+    overdue = holds_value(F.col("lead_status"), NEGOTIATION) & (due >= F.col("valid_from")) & ends_later
+    alert = lambda reason, at: F.struct(F.lit(reason).alias("reason"), at.alias("raised_at"))
+    found = F.array(F.when(F.col("follow_up_count") > touches, alert(TOUCHES, F.col("valid_from"))), F.when(overdue, alert(AGE, due)))
+    stay = (F.col("since").alias("entered_at"), F.col("until").alias("resolved_at"))
     return (
         periods.where(is_open())
-        .select("*", "stay.entered_at", "stay.resolved_at", F.explode(F.array_compact(reasons)).alias("reason"))
+        .select("lead_id", *stay, "lead_status", "agent_name", "premium_amount", F.inline(F.array_compact(found)))
+        .repartition(*ALERT_KEY)  # few rows: their tasks don't hold the sorted events as well
         .groupBy(*ALERT_KEY, "lead_status", "resolved_at")
-        .agg(first)
+        .agg(F.min(F.struct("raised_at", "agent_name", "premium_amount")).alias("first"))
         .select("*", "first.*")
         .select(*ALERT_COLUMNS)
     )

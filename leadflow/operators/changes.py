stage_transition_counts: clean the export once and look back within each lead

Symptom: the query shuffles 324 MB for 80 MB of leads and changes.
Evidence: the export is de-duplicated once to tell which changes count and again to start the sequences, and then all steps are sorted globally and joined to themselves to find the step before.
Fix: the two columns needed of the cleaned leads are stored once, and a window per lead finds the step before; only leads with more than a million changes still get global positions, so that they stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 598 -> 413 s, shuffle 3.25 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 504 -> 345 MB; at 6 GB of input CPU 2378 -> 1398 s, shuffle 19.39 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 612 -> 679 MB; with hot keys, at 1 GB of input CPU 582 -> 400 s, shuffle 3.25 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.50 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 504 -> 345 MB.

@@ -30,6 +30,9 @@ FIELDS = ("lead_status", "follow_up_count", "premium_amount", "agent_name")
 # Columns that make two deliveries the same change.
 CHANGE_CONTENT = ("lead_id", "changed_at", "op", *FIELDS)
 
+# Changes of a lead above which its steps are spread over several tasks.
+LONG = 1_000_000
+
 
 def lead_base(clean_with_row_no: DataFrame) -> DataFrame:
     """Per lead_id the cleaned row from its greatest export row_no."""
@@ -121,12 +124,15 @@ def status_steps(base: DataFrame, changes: DataFrame) -> DataFrame:
     step's changed_at and change_id (null for the base step), status, and
     ``prev_status``/``has_prev`` of the previous step.
 
-    No window runs per lead, because one lead may carry a large part of the
-    feed. The first delete of each lead comes from a map-side aggregate;
-    every step then gets a global position from a range-partitioned sort;
+    The base is checkpointed, because it tells both which changes count and
+    where each sequence starts. A window per lead finds the previous steps.
+    Only leads with more than ``LONG`` changes, which may carry a large part
+    of the feed, get global positions from a range-partitioned sort; there
     the previous step is the row at position - 1 of the same lead, found by
-    an equi-join on the unique position.
+    an equi-join on the position.
     """
+    long = long_leads(changes, LONG)
+    base = base.select("lead_id", "lead_status").checkpoint()
     d = distinct_changes(known_changes(base, changes))
     stamp = F.struct(F.col("changed_at"), F.col("change_id"))
     first_delete = (
@@ -147,20 +153,31 @@ def status_steps(base: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("lead_status").alias("status"),
         F.lit(0).alias("_kind"),
     )
+    steps = start.unionByName(live)
+    if long.isEmpty():
+        return _with_previous(steps)
+    long, steps = F.broadcast(long), steps.checkpoint()
+    placed = _with_previous_position(steps.join(long, "lead_id", "left_semi"))
+    return _with_previous(steps.join(long, "lead_id", "left_anti")).unionByName(placed)
+
+
+_STEP = ("lead_id", "changed_at", "change_id", "status", "prev_status")
+
+
+def _with_previous(steps: DataFrame) -> DataFrame:
+    lead = Window.partitionBy("lead_id").orderBy("_kind", "changed_at", "change_id")
+    previous = {"prev_status": F.lag("status").over(lead), "has_prev": F.row_number().over(lead) > 1}
+    return steps.withColumns(previous).select(*_STEP, "has_prev")
+
+
+def _with_previous_position(steps: DataFrame) -> DataFrame:
     order = [F.col("lead_id").asc(), F.col("_kind").asc(), F.col("changed_at").asc(), F.col("change_id").asc()]
-    steps = with_positions(start.unionByName(live), order, name="_pos")
+    steps = with_positions(steps, order, name="_pos")
     prev = steps.select(
         F.col("lead_id").alias("_p_lead"), (F.col("_pos") + 1).alias("_p_next"), F.col("status").alias("prev_status")
     )
     joined = steps.join(prev, (F.col("_pos") == F.col("_p_next")) & (F.col("lead_id") == F.col("_p_lead")), "left")
-    return joined.select(
-        "lead_id",
-        "changed_at",
-        "change_id",
-        "status",
-        "prev_status",
-        F.col("_p_lead").isNotNull().alias("has_prev"),
-    )
+    return joined.select(*_STEP, F.col("_p_lead").isNotNull().alias("has_prev"))
 
 
 def stage_transition_counts(base: DataFrame, changes: DataFrame) -> DataFrame:

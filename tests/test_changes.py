@@ -1,6 +1,10 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from leadflow.operators import changes, deals
+from leadflow.operators.ordering import with_positions
 from tests import factory
 
 T = factory.T0
@@ -115,9 +119,31 @@ def test_booked_revenue_counts_repeated_deals_once(spark):
     assert (r["deals"], r["booked"], r["leads"]) == (3, 105.0, 1)
 
 
-def test_hot_lead_sequence_spanning_partitions(spark):
+def test_only_long_leads_get_positions(spark, monkeypatch):
+    placed = []
+
+    def positions(steps, order, name):
+        placed.extend(r.lead_id for r in steps.select("lead_id").distinct().collect())
+        return with_positions(steps, order, name)
+
+    monkeypatch.setattr(changes, "with_positions", positions)
+    feed = factory.changes(spark, FEED)
+    # Made-up changes without a lead or without a time.
+    feed = feed.unionByName(feed.limit(1).withColumns({"lead_id": F.lit(None).cast("string"), "lead_status": F.lit("Lead")}))
+    feed = feed.unionByName(feed.where("change_id = 2").withColumn("changed_at", F.lit(None).cast("timestamp"))).checkpoint()
+    steps = lambda: sorted(changes.status_steps(_base(spark), feed).collect(), key=str)
+    whole = steps()
+    assert placed == []
+    monkeypatch.setattr(changes, "LONG", 2)
+    assert steps() == whole
+    assert sorted(placed) == ["A", "C"]
+
+
+@pytest.mark.parametrize("long", [1000, 1_000_000])
+def test_hot_lead_sequence_spanning_partitions(spark, monkeypatch, long):
     import random
 
+    monkeypatch.setattr(changes, "LONG", long)
     rng = random.Random(5)
     base = _base(spark)
     stages = ["Lead", "Contacted", "Quote Sent", "Negotiation"]
